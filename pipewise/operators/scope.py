@@ -120,8 +120,11 @@ def request_scopes(enriched: DataFrame, requests: DataFrame, networks: DataFrame
         F.coalesce(F.col("max_install_year"), F.lit(DEFAULT_MAX_YEAR)).alias("__max_year"),
         F.col("bbox").isNotNull().alias("__has_box"),
         *[
-            F.when(box.isNotNull(), c)
-            for c in local_box(box[0], box[1], box[2], box[3], F.col("center_lat"), F.col("center_lon"))
+            F.when(box.isNotNull(), c).alias(name)
+            for c, name in zip(
+                local_box(box[0], box[1], box[2], box[3], F.col("center_lat"), F.col("center_lon")),
+                ["x_min", "y_min", "x_max", "y_max"],
+            )
         ],
     )
     n_req = req.count()

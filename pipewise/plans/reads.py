@@ -357,6 +357,12 @@ def top_segments(spark: SparkSession, root: str, limit: int | None = 300) -> Dat
     return top_segments_of(Workspace(spark, root).scoped(), clamp_limit(limit))
 
 
+def decimal_label(x, scale: int = 4):
+    """A share as short text: 0.0006, 0.25, 1.0 (at most ``scale`` decimals)."""
+    text = x.cast(f"decimal(20,{scale})").cast("string")
+    return F.regexp_replace(F.regexp_replace(text, "0+$", ""), "[.]$", ".0")
+
+
 def profile_series(scoped: DataFrame, scoped_all_grades: DataFrame, failures: DataFrame,
                    groups: DataFrame, by: list[str] = ["network_id"]) -> DataFrame:
     """The exploratory profile of each group in long form (series, position, key, value)."""
@@ -383,7 +389,7 @@ def profile_series(scoped: DataFrame, scoped_all_grades: DataFrame, failures: Da
         s(dec, "decades", F.col("position"), F.col("decade"), F.col("n_segments")),
         s(fyear, "failures_by_year", F.col("year") - F.lit(REFERENCE_YEAR - 10), F.col("year"),
           F.col("n_failures")),
-        s(curve, "capture_curve", F.col("position") + 1, F.col("x"), F.col("y")),
+        s(curve, "capture_curve", F.col("position") + 1, decimal_label(F.col("x")), F.col("y")),
     ]
     body = series[0]
     for part in series[1:]:

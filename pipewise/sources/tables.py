@@ -61,24 +61,27 @@ def conform_segments(raw: DataFrame, with_quarantine: bool = False):
         *KEY,
         *[F.col(c) if c in raw.columns else F.lit(None).alias(c) for c in values],
     )
-    versions = projected.distinct().groupBy(*KEY).agg(
-        F.count(F.lit(1)).alias("n_versions"),
-        *[F.first(c).alias(c) for c in values],
+    # One aggregation per id: the smallest and largest version agree exactly
+    # when all rows of the id are repeats of one another.
+    row = F.struct(*[F.col(c) for c in values])
+    versions = projected.groupBy(*KEY).agg(
+        F.min(row).alias("lo"), F.max(row).alias("hi"), F.count(F.lit(1)).alias("n_rows")
     )
-    clean = versions.filter(F.col("n_versions") == 1).select(
+    same = F.col("lo").eqNullSafe(F.col("hi"))
+    clean = versions.filter(same).select(
         "network_id",
         "segment_id",
-        F.col("material_family").cast("string").alias("material_family"),
-        F.col("material").cast("string").alias("material"),
-        parse_diameter(F.col("diameter_mm")).alias("diameter_mm"),
-        nan_to_null(F.col("length_m").cast("double")).alias("length_m"),
-        F.col("install_year").cast("int").alias("install_year"),
-        *[F.col(c).cast("double").alias(c) for c in ("x1", "y1", "x2", "y2")],
+        F.col("lo.material_family").cast("string").alias("material_family"),
+        F.col("lo.material").cast("string").alias("material"),
+        parse_diameter(F.col("lo.diameter_mm")).alias("diameter_mm"),
+        nan_to_null(F.col("lo.length_m").cast("double")).alias("length_m"),
+        F.col("lo.install_year").cast("int").alias("install_year"),
+        *[F.col(f"lo.{c}").cast("double").alias(c) for c in ("x1", "y1", "x2", "y2")],
     )
     if not with_quarantine:
         return clean
-    quarantine = versions.filter(F.col("n_versions") > 1).select(
-        *KEY, "n_versions", F.lit("conflicting_rows").alias("reason")
+    quarantine = versions.filter(~same).select(
+        *KEY, "n_rows", F.lit("conflicting_rows").alias("reason")
     )
     return clean, quarantine
 
