@@ -1,0 +1,272 @@
+"""Poisson boosted trees for failure counts with exposure, fitted from binned cells.
+
+The target is a yearly failure rate per km: a segment's expected count over
+the horizon is ``exposure * exp(f(x))`` with exposure = km * years, so the
+log exposure is an offset.  Training runs in three steps:
+
+1. Spark bins the five inputs by approximate quantiles of each model group
+   (network and cut-off year) and aggregates training rows into cells of
+   (group, fold, bins) holding the failure count, the exposure and the row
+   count.  Within a cell the Poisson gradient and Hessian depend only on
+   these sums, so the cells lose nothing given the bins, and their number
+   is bounded by the bin grid, not by the size of the network.
+2. Each group's cells go to one ``applyInPandas`` call that grows the final
+   model on all folds and one model per held-out fold, level by level with
+   second-order gains (Chen and Guestrin, 2016).
+3. Trees, with split thresholds mapped back to raw values, are small; they
+   are broadcast and rows are scored in ``mapInPandas``.
+"""
+
+from __future__ import annotations
+
+import math
+import zlib
+from dataclasses import dataclass
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from pipewise.config import ModelParams
+from pipewise.session import ship_code
+
+FEATURES = ["age", "diameter_mm", "past_failures", "past_rate", "material_rate"]
+FINAL = -1  # model id of the model fitted on every fold
+TREE_SCHEMA = (
+    "network_id string, cutoff int, model int, tree int, node int, feature int, split_bin int, "
+    "left int, right int, value double, cover double, base double"
+)
+
+
+def fold_of(seed: int, n_folds: int):
+    """Reproducible fold of a segment from a hash of its key."""
+    return F.pmod(F.xxhash64(F.col("network_id"), F.col("segment_id"), F.lit(seed)), F.lit(n_folds)).cast("int")
+
+
+def bin_edges(rows: DataFrame, group: list[str], n_bins: int) -> DataFrame:
+    """Per group and feature, the distinct approximate quantiles that split it into bins."""
+    qs = [i / n_bins for i in range(1, n_bins)]
+    return rows.groupBy(*group).agg(
+        *[F.array_distinct(F.array_sort(F.percentile_approx(F.col(f).cast("double"), qs, 10000)))
+          .alias(f"edges_{i}") for i, f in enumerate(FEATURES)]
+    )
+
+
+def _bin(x, edges):
+    """Number of edges strictly below x; a null input counts as minus infinity (bin 0)."""
+    return F.when(x.isNull(), F.lit(0)).otherwise(F.size(F.filter(edges, lambda e: e < x))).cast("int")
+
+
+def training_cells(rows: DataFrame, edges: DataFrame, group: list[str], params: ModelParams) -> DataFrame:
+    """Aggregate training rows to (group, fold, bins) cells of failures, exposure and count."""
+    joined = rows.join(F.broadcast(edges), group)
+    binned = joined.select(
+        *group, fold_of(params.seed, params.n_folds).alias("fold"),
+        *[_bin(F.col(f).cast("double"), F.col(f"edges_{i}")).alias(f"b{i}") for i, f in enumerate(FEATURES)],
+        F.col("y").cast("double").alias("y"),
+        F.greatest(F.col("exposure"), F.lit(1e-6)).alias("e"),
+    )
+    return binned.groupBy(*group, "fold", *[f"b{i}" for i in range(len(FEATURES))]).agg(
+        F.sum("y").alias("y"), F.sum("e").alias("e"), F.count(F.lit(1)).cast("double").alias("n")
+    )
+
+
+# --------------------------------------------------------------- tree growing
+
+def _grow_tree(bins, g, h, n, active, depth, lam, min_child, features, n_bins):
+    """One regression tree on gradient statistics; returns node arrays and leaf of each cell."""
+    feat, split, left, right, value, cover = [], [], [], [], [], []
+
+    def new_node():
+        for lst, v in ((feat, -1), (split, -1), (left, -1), (right, -1), (value, 0.0), (cover, 0.0)):
+            lst.append(v)
+        return len(feat) - 1
+
+    root = new_node()
+    node_of = np.zeros(len(g), dtype=np.int64)
+    frontier = [root]
+    for level in range(depth + 1):
+        next_frontier = []
+        for nd in frontier:
+            idx = np.nonzero((node_of == nd) & active)[0]
+            all_idx = np.nonzero(node_of == nd)[0]
+            G, H = g[idx].sum(), h[idx].sum()
+            cover[nd] = float(n[idx].sum())
+            value[nd] = -G / (H + lam)
+            if level == depth or len(idx) < 2:
+                continue
+            best = (0.0, -1, -1)
+            parent = G * G / (H + lam)
+            for j in features:
+                gb = np.bincount(bins[idx, j], weights=g[idx], minlength=n_bins)
+                hb = np.bincount(bins[idx, j], weights=h[idx], minlength=n_bins)
+                gl, hl = np.cumsum(gb)[:-1], np.cumsum(hb)[:-1]
+                gr, hr = G - gl, H - hl
+                ok = (hl >= min_child) & (hr >= min_child)
+                if not ok.any():
+                    continue
+                gain = np.where(ok, gl * gl / (hl + lam) + gr * gr / (hr + lam) - parent, -np.inf)
+                k = int(np.argmax(gain))
+                if gain[k] > best[0] + 1e-12:
+                    best = (float(gain[k]), j, k)
+            if best[1] < 0:
+                continue
+            _, j, k = best
+            lnode, rnode = new_node(), new_node()
+            feat[nd], split[nd], left[nd], right[nd] = j, k, lnode, rnode
+            go_left = bins[all_idx, j] <= k
+            node_of[all_idx[go_left]] = lnode
+            node_of[all_idx[~go_left]] = rnode
+            next_frontier += [lnode, rnode]
+        frontier = next_frontier
+        if not frontier:
+            break
+    return (np.array(feat), np.array(split), np.array(left), np.array(right), np.array(value),
+            np.array(cover)), node_of
+
+
+def fit_booster(cells: pd.DataFrame, params: ModelParams, n_trees: int, rng: np.random.Generator):
+    """Grow ``n_trees`` Poisson trees on ``cells`` (columns b0..b4, y, e, n)."""
+    bins = cells[[f"b{i}" for i in range(len(FEATURES))]].to_numpy(dtype=np.int64)
+    y, e, n = (cells[c].to_numpy(dtype=float) for c in ("y", "e", "n"))
+    n_bins = int(bins.max()) + 2 if len(bins) else 2
+    base = math.log(max(y.sum(), 1e-3) / max(e.sum(), 1e-12))
+    f = np.full(len(y), base)
+    n_cols = max(1, int(params.col_sample * len(FEATURES)))
+    trees = []
+    for _ in range(n_trees):
+        mu = e * np.exp(f)
+        g = mu - y
+        # Poisson Hessian with the customary safeguard on the step size.
+        h = mu * math.exp(params.max_delta_step)
+        active = rng.random(len(y)) < params.row_sample
+        features = sorted(rng.choice(len(FEATURES), size=n_cols, replace=False).tolist())
+        nodes, leaf = _grow_tree(bins, g, h, n, active, params.max_depth, params.reg_lambda,
+                                 params.min_child_weight, features, n_bins)
+        feat, split, left, right, value, cover = nodes
+        value = value * params.learning_rate
+        f = f + value[leaf]
+        trees.append((feat, split, left, right, value, cover))
+    return base, trees
+
+
+def _group_seed(key: tuple, seed: int) -> int:
+    return zlib.crc32(repr((key, seed)).encode()) & 0x7FFFFFFF
+
+
+def fit_group_models(group: list[str], params: ModelParams, n_trees: int):
+    """The ``applyInPandas`` function: final and per-fold models of one group's cells."""
+    def fit(key, cells: pd.DataFrame) -> pd.DataFrame:
+        out = []
+        for model in [FINAL, *range(params.n_folds)]:
+            part = cells if model == FINAL else cells[cells["fold"] != model]
+            part = part.groupby([f"b{i}" for i in range(len(FEATURES))], as_index=False)[["y", "e", "n"]].sum()
+            rng = np.random.default_rng(_group_seed((key, model), params.seed))
+            base, trees = fit_booster(part, params, n_trees, rng)
+            for t, (feat, split, left, right, value, cover) in enumerate(trees):
+                out.append(pd.DataFrame({
+                    "network_id": key[0], "cutoff": int(key[1]), "model": model, "tree": t,
+                    "node": np.arange(len(feat)), "feature": feat, "split_bin": split, "left": left,
+                    "right": right, "value": value, "cover": cover, "base": base,
+                }))
+        return pd.concat(out, ignore_index=True)
+    return fit
+
+
+@dataclass
+class Forest:
+    """Trees of every (network, cutoff, model), held as NumPy arrays for scoring."""
+
+    models: dict
+
+    @staticmethod
+    def from_frame(trees: pd.DataFrame) -> "Forest":
+        models = {}
+        for (net, cut, model), part in trees.groupby(["network_id", "cutoff", "model"]):
+            tlist = []
+            for _, t in part.sort_values(["tree", "node"]).groupby("tree"):
+                tlist.append(tuple(t[c].to_numpy() for c in ("feature", "threshold", "left", "right",
+                                                             "value", "cover")))
+            models[(net, int(cut), int(model))] = (float(part["base"].iloc[0]), tlist)
+        return Forest(models)
+
+
+def tree_values(tree, x: np.ndarray) -> np.ndarray:
+    """Leaf value reached by each row of ``x`` (nulls as minus infinity go left)."""
+    feat, thr, left, right, value, _ = tree
+    node = np.zeros(len(x), dtype=np.int64)
+    for _ in range(32):
+        f = feat[node]
+        inner = f >= 0
+        if not inner.any():
+            break
+        xv = x[np.arange(len(x)), np.where(inner, f, 0)]
+        go_left = xv <= thr[node]
+        node = np.where(inner, np.where(go_left, left[node], right[node]), node)
+    return value[node]
+
+
+def predict_log_rate(forest_models: dict, key: tuple, x: np.ndarray) -> np.ndarray:
+    base, trees = forest_models[key]
+    out = np.full(len(x), base)
+    for t in trees:
+        out += tree_values(t, x)
+    return out
+
+
+def feature_matrix(pdf: pd.DataFrame) -> np.ndarray:
+    x = pdf[FEATURES].to_numpy(dtype=float, na_value=np.nan)
+    return np.where(np.isnan(x), -np.inf, x)
+
+
+def fit_forest(rows: DataFrame, params: ModelParams, n_trees: int, group=("network_id", "cutoff")) -> pd.DataFrame:
+    """Fit every group's models; returns the (bounded) tree table with raw thresholds.
+
+    ``rows`` has the group columns, ``segment_id``, the five features, ``y``
+    and ``exposure``.
+    """
+    group = list(group)
+    edges = bin_edges(rows, group, params.n_bins)
+    cells = training_cells(rows, edges, group, params)
+    ship_code()
+    trees = cells.groupBy(*group).applyInPandas(fit_group_models(group, params, n_trees), TREE_SCHEMA)
+    with_thr = trees.join(F.broadcast(edges), group).select(
+        *trees.columns,
+        F.when(F.col("feature") < 0, F.lit(None).cast("double")).otherwise(
+            F.element_at(
+                F.array(*[F.col(f"edges_{i}") for i in range(len(FEATURES))])[F.col("feature")],
+                F.col("split_bin") + 1,
+            )
+        ).alias("threshold"),
+    )
+    pdf = with_thr.toPandas()
+    pdf["threshold"] = pdf["threshold"].fillna(np.inf)
+    return pdf
+
+
+def score_rows(rows: DataFrame, forest: Forest, model_col: str | None = None, model: int = FINAL,
+               out_col: str = "log_rate") -> DataFrame:
+    """Add the predicted log yearly rate per km; the model is picked per row by
+    (network_id, cutoff) and either a fixed model id or the id in ``model_col``."""
+    ship_code()
+    spark = rows.sparkSession
+    shared = spark.sparkContext.broadcast(forest.models)
+    schema = T.StructType([*rows.schema.fields, T.StructField(out_col, T.DoubleType())])
+
+    def run(batches):
+        models = shared.value
+        for pdf in batches:
+            out = np.full(len(pdf), np.nan)
+            if len(pdf):
+                ids = pdf[model_col].to_numpy() if model_col else np.full(len(pdf), model)
+                keys = list(zip(pdf["network_id"], pdf["cutoff"].astype(int), ids.astype(int)))
+                x = feature_matrix(pdf)
+                frame = pd.DataFrame({"k": keys})
+                for k, idx in frame.groupby("k").indices.items():
+                    if k in models:
+                        out[idx] = predict_log_rate(models, k, x[idx])
+            yield pdf.assign(**{out_col: out})
+
+    return rows.mapInPandas(run, schema)

@@ -30,6 +30,18 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def ship_code() -> None:
+    """Send this package's functions to Python workers by value.
+
+    Functions run inside tasks (model fitting, scoring, calibration) then
+    work on executors where the package is not installed.
+    """
+    import pipewise
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(pipewise)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` to the reliable checkpoint folder and cut its lineage.
 
