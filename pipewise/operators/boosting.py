@@ -158,7 +158,7 @@ def _group_seed(key: tuple, seed: int) -> int:
 
 def fit_group_models(group: list[str], params: ModelParams, n_trees: int):
     """The ``applyInPandas`` function: final and per-fold models of one group's cells."""
-    def fit(key, cells: pd.DataFrame) -> pd.DataFrame:
+    def fit(key, cells):
         out = []
         for model in [FINAL, *range(params.n_folds)]:
             part = cells if model == FINAL else cells[cells["fold"] != model]

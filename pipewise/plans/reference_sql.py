@@ -496,3 +496,54 @@ SELECT request_id, len(reasons) = 0 AS is_valid, reasons FROM (
     CASE WHEN network_id NOT IN (SELECT network_id FROM networks) THEN 'unknown_network' END], lambda x: x IS NOT NULL))
     AS reasons
   FROM scenario_requests)"""
+
+# ---------------------------------------------------------------- model inputs
+
+POINT_IN_TIME_FEATURES = PLAIN + """
+SELECT c.network_id, c.segment_id, 2018 AS obs_year, (2018 - install_year)::INT AS age, diameter_mm,
+  coalesce(f.n, 0)::BIGINT AS past_failures,
+  coalesce(f.n, 0) / greatest(length_m / 1000.0e0, 0.01e0) AS past_rate
+FROM conformed c LEFT JOIN (SELECT network_id, segment_id, count(*) AS n FROM failures WHERE event_year < 2018
+                            GROUP BY ALL) f ON f.network_id = c.network_id AND f.segment_id = c.segment_id"""
+
+ENCODER = """,
+net_rate AS (
+  SELECT k.network_id, CASE WHEN k.km <> 0 THEN coalesce(f.n, 0) / k.km END AS global_rate
+  FROM (SELECT network_id, sum(length_m) / 1000.0e0 AS km FROM conformed GROUP BY ALL) k
+  LEFT JOIN (SELECT network_id, count(*) AS n FROM failures WHERE event_year < 2018 GROUP BY ALL) f USING (network_id)
+),
+mat AS (
+  SELECT c.network_id, c.material, coalesce(sum(length_m), 0.0e0) AS len, coalesce(sum(f.n), 0) AS nf
+  FROM conformed c LEFT JOIN (SELECT network_id, segment_id, count(*) AS n FROM failures WHERE event_year < 2018
+                              GROUP BY ALL) f ON f.network_id = c.network_id AND f.segment_id = c.segment_id
+  WHERE c.material IS NOT NULL GROUP BY ALL
+),
+encoder AS (
+  SELECT m.network_id, m.material, (nf + 20.0e0 * g.global_rate) / (len / 1000.0e0 + 20.0e0) AS rate, g.global_rate
+  FROM mat m JOIN net_rate g USING (network_id)
+)
+"""
+
+RATE_ENCODING_FIT = PLAIN + ENCODER + "SELECT * FROM encoder"
+
+RATE_ENCODING_APPLY = PLAIN + ENCODER + """
+SELECT c.network_id, c.segment_id, coalesce(e.rate, g.global_rate) AS material_rate FROM conformed c
+LEFT JOIN net_rate g ON g.network_id = c.network_id
+LEFT JOIN encoder e ON e.network_id = c.network_id AND e.material = c.material"""
+
+LABELS = """,
+labels AS (
+  SELECT c.network_id, c.segment_id, coalesce(f.n, 0)::BIGINT AS y, length_m / 1000.0e0 * 3.0e0 AS exposure,
+         coalesce(f.n, 0) > 0 AS failed
+  FROM conformed c LEFT JOIN (SELECT network_id, segment_id, count(*) AS n FROM failures
+                              WHERE event_year >= 2018 AND event_year < 2021 GROUP BY ALL) f
+    ON f.network_id = c.network_id AND f.segment_id = c.segment_id
+)
+"""
+
+HORIZON_LABELS = PLAIN + LABELS + "SELECT * FROM labels"
+
+CALIBRATION_CHOICE = PLAIN + LABELS + """
+SELECT network_id, count(*) FILTER (WHERE y > 0)::BIGINT AS n_failed_segments,
+  CASE WHEN count(*) FILTER (WHERE y > 0) >= 500 THEN 'isotonic' ELSE 'platt' END AS method
+FROM labels GROUP BY network_id"""
