@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pipewise.config import REFERENCE_YEAR, ConsequenceWeights, CostParams, GradeConfig
 from pipewise.functions import risk as R
 from pipewise.operators.grading import with_grades
+from pipewise.session import materialize
 
 KEY = ["network_id", "segment_id"]
 COUNTS = ["n_subscribers", "n_sensitive", "n_critical"]
@@ -72,11 +73,14 @@ def with_consequence(df: DataFrame, w: ConsequenceWeights = ConsequenceWeights()
 
 def enriched_segments(segments: DataFrame, failures: DataFrame, subscribers: DataFrame | None,
                       scores: DataFrame | None, weights: ConsequenceWeights = ConsequenceWeights(),
-                      grades: GradeConfig = GradeConfig(), cost: CostParams = CostParams()) -> DataFrame:
+                      grades: GradeConfig = GradeConfig(), cost: CostParams = CostParams(),
+                      checkpoint: bool = False) -> DataFrame:
     """Segments with subscribers, scores, typology, consequence, grades, recent
     failures, population served and renewal cost rounded to whole euros (half even).
 
     Grades are computed over each whole network before any scope is applied.
+    With ``checkpoint`` the joined rows are written once, so that the grade
+    edges and the final table read them instead of repeating the joins.
     """
     base = attach_scores(attach_subscribers(segments, subscribers), scores)
     base = with_consequence(base, weights)
@@ -84,6 +88,8 @@ def enriched_segments(segments: DataFrame, failures: DataFrame, subscribers: Dat
     base = base.join(recent, KEY, "left").withColumn(
         "recent_failures", F.coalesce(F.col("n_failures"), F.lit(0)).cast("long")
     ).drop("n_failures")
+    if checkpoint:
+        base = materialize(base)
     graded = with_grades(base, grades)
     return graded.select(
         *[c for c in ENRICHED_COLUMNS if c not in ("population_served", "renewal_cost")],

@@ -27,13 +27,9 @@ def grade_edges(df: DataFrame, horizons: list[int], cfg: GradeConfig = GradeConf
     ``df`` holds ``score_h{h}`` and ``consequence`` per segment.  All horizons
     share one ranking pass, keyed by ``(network_id, horizon)``.
     """
-    stacked = None
-    for h in horizons:
-        part = df.select(
-            "network_id", F.lit(h).alias("horizon"),
-            risk_of(F.col(f"score_h{h}"), F.col("consequence")).alias("risk"),
-        )
-        stacked = part if stacked is None else stacked.unionByName(part)
+    pairs = [F.struct(F.lit(h).alias("horizon"), risk_of(F.col(f"score_h{h}"), F.col("consequence")).alias("risk"))
+             for h in horizons]
+    stacked = df.select("network_id", F.explode(F.array(*pairs)).alias("r")).select("network_id", "r.horizon", "r.risk")
     q = group_quantiles(stacked, ["network_id", "horizon"], "risk", cfg.quantiles, prefix="e")
     return q.groupBy("network_id").agg(
         *[

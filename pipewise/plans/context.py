@@ -19,7 +19,8 @@ class Workspace(Inputs):
 
     @cached_property
     def enriched(self) -> DataFrame:
-        return enriched_segments(self.segments, self.failures, self.subscribers, self.scores)
+        """Built once per job from checkpointed joins: reports read it in many branches."""
+        return enriched_segments(self.segments, self.failures, self.subscribers, self.scores, checkpoint=True)
 
     def scoped(self, scope: Scope = Scope()) -> DataFrame:
         return scope_filter(self.enriched, self.networks, scope)

@@ -64,15 +64,19 @@ class FittedModel:
     choice: DataFrame
     platt: DataFrame
     knots: DataFrame
+    has_isotonic: bool
 
     def calibrate(self, rows: DataFrame, p: str = "p_raw", out: str = "p", by: list[str] = GROUP) -> DataFrame:
-        """Apply each group's chosen calibrator; without one the raw probability stays."""
+        """Apply each group's chosen calibrator in one pass; without one the raw probability stays."""
         tagged = rows.join(F.broadcast(self.choice.select(*GROUP, "method")), GROUP, "left")
-        plat = calibration.platt_apply(tagged.filter(F.col("method") == "platt"), self.platt, GROUP, p, out)
-        iso = calibration.isotonic_apply(tagged.filter(F.col("method") == "isotonic"), self.knots, GROUP, p, out)
-        other = tagged.filter(F.col("method").isNull()).withColumn(out, F.col(p))
-        res = plat.unionByName(iso).unionByName(other)
-        return res.withColumn(out, F.coalesce(F.col(out), F.col(p))).drop("method")
+        res = calibration.platt_apply(tagged, self.platt, GROUP, p, "__platt")
+        if self.has_isotonic:
+            res = calibration.isotonic_apply(res, self.knots, GROUP, p, "__iso")
+        else:
+            res = res.withColumn("__iso", F.lit(None).cast("double"))
+        value = (F.when(F.col("method") == "isotonic", F.col("__iso"))
+                 .when(F.col("method") == "platt", F.col("__platt")))
+        return res.withColumn(out, F.coalesce(value, F.col(p))).drop("method", "__platt", "__iso")
 
 
 def fit_model(ws: Workspace, cutoffs: list[int], horizon: int = HORIZON, params: ModelParams = ModelParams(),
@@ -83,12 +87,15 @@ def fit_model(ws: Workspace, cutoffs: list[int], horizon: int = HORIZON, params:
     forest = Forest.from_frame(trees)
     oof = boosting.score_rows(train, forest, model_col="fold").withColumn("p_raw", p_raw())
     oof = materialize(oof.select(*KEY, "cutoff", "fold", "p_raw", "failed", "y", "exposure", *FEATURES))
-    choice = calibration_choice_of(train, params)
+    choice = materialize(calibration_choice_of(train, params))
+    has_isotonic = choice.filter(F.col("method") == "isotonic").limit(1).count() > 0
     points = calibration.outcome_points(oof, GROUP, "p_raw", "failed", grid=True)
     platt = calibration.platt_fit(points.join(choice.filter(F.col("method") == "platt").select(*GROUP), GROUP), GROUP)
     iso_points = points.join(choice.filter(F.col("method") == "isotonic").select(*GROUP), GROUP)
     knots = calibration.isotonic_fit(iso_points, GROUP)
-    return FittedModel(forest, train, oof, choice, platt, knots)
+    if has_isotonic:
+        knots = materialize(knots)
+    return FittedModel(forest, train, oof, choice, materialize(platt), knots, has_isotonic)
 
 
 def calibration_choice_of(labels: DataFrame, params: ModelParams = ModelParams(), by: list[str] = GROUP) -> DataFrame:
