@@ -547,3 +547,79 @@ CALIBRATION_CHOICE = PLAIN + LABELS + """
 SELECT network_id, count(*) FILTER (WHERE y > 0)::BIGINT AS n_failed_segments,
   CASE WHEN count(*) FILTER (WHERE y > 0) >= 500 THEN 'isotonic' ELSE 'platt' END AS method
 FROM labels GROUP BY network_id"""
+
+# ---------------------------------------------------------------- planning requests
+
+REQUEST_SCOPES = f""",
+valid AS (
+  SELECT r.*, list_filter(coalesce(grades, []), lambda g: g BETWEEN 1 AND 5) AS kept
+  FROM scenario_requests r
+  WHERE network_id IN (SELECT network_id FROM networks)
+    AND horizon_years IN (1, 3, 5) AND budget_eur IS NOT NULL AND NOT isnan(budget_eur) AND budget_eur > 0
+    AND (bbox IS NULL OR (len(bbox) = 4
+         AND list_count(list_filter(bbox, lambda v: v IS NOT NULL AND NOT isnan(v))) = 4))
+    AND coalesce(row_limit >= 0, true)
+),
+vbox AS (
+  SELECT v.*,
+    (least(bbox[1], bbox[3]) - n.center_lon) * 111320.0e0 * cos(radians(n.center_lat)) AS x_min,
+    (least(bbox[2], bbox[4]) - n.center_lat) * 111320.0e0 AS y_min,
+    (greatest(bbox[1], bbox[3]) - n.center_lon) * 111320.0e0 * cos(radians(n.center_lat)) AS x_max,
+    (greatest(bbox[2], bbox[4]) - n.center_lat) * 111320.0e0 AS y_max
+  FROM valid v JOIN networks n ON n.network_id = v.network_id
+),
+req_scoped AS (
+  SELECT v.request_id, v.horizon_years AS h, e.*
+  FROM vbox v JOIN enriched e ON e.network_id = v.network_id
+  WHERE (len(v.kept) = 0 OR coalesce(list_contains(v.kept, e.grade_h3), false))
+    AND (v.material IS NULL OR v.material = '' OR e.material = v.material)
+    AND e.install_year <= coalesce(v.max_install_year, 2100)
+    AND (v.bbox IS NULL OR coalesce(e.x1 BETWEEN x_min AND x_max AND e.y1 BETWEEN y_min AND y_max, false)
+         OR coalesce(e.x2 BETWEEN x_min AND x_max AND e.y2 BETWEEN y_min AND y_max, false))
+)
+"""
+
+SCOPE_REPORT_BATCH = ENRICHED + REQUEST_SCOPES + f"""
+SELECT v.request_id, v.network_id,
+  round_even(coalesce(sum(length_m), 0) / 1000.0e0, 1) AS km,
+  count(s.segment_id)::BIGINT AS n_segments,
+  round_even(coalesce(sum(CASE WHEN grade_h3 = 5 THEN length_m END), 0) / 1000.0e0, 1) AS km_grade5,
+  round_even(coalesce(avg(2024 - install_year), 0), 1) AS mean_age,
+  round_even(coalesce(sum({mu('score_h3')}), 0), 1) AS expected_failures_h3,
+  round_even(coalesce(sum(renewal_cost), 0), 0) AS total_cost
+FROM valid v LEFT JOIN req_scoped s ON s.request_id = v.request_id
+GROUP BY v.request_id, v.network_id"""
+
+SCENARIO_BATCH = "WITH RECURSIVE " + ENRICHED[len("WITH "):] + REQUEST_SCOPES + f""",
+req_priced AS (
+  SELECT request_id, segment_id, cost, delta_mu, delta_mu * consequence AS benefit,
+         CASE WHEN cost <> 0 THEN delta_mu * consequence / cost END AS ratio, length_m
+  FROM (SELECT *, CASE WHEN length_m IS NOT NULL THEN greatest(
+          {mu('CASE h WHEN 1 THEN score_h1 WHEN 3 THEN score_h3 ELSE score_h5 END')}
+          - 0.02e0 * (length_m / 1000.0e0) * h, 0.0e0) END AS delta_mu,
+          {COST} AS cost FROM req_scoped)
+),
+req_ranking AS (
+  SELECT request_id, row_number() OVER (PARTITION BY request_id ORDER BY ratio DESC, segment_id COLLATE "C") AS rank,
+         segment_id, cost, delta_mu, length_m
+  FROM req_priced WHERE ratio IS NOT NULL AND benefit > 0
+),
+req_walk AS (
+  SELECT request_id, 0::BIGINT AS rank, budget_eur AS remaining, false AS taken, NULL::VARCHAR AS segment_id,
+         NULL::DOUBLE AS cost, NULL::DOUBLE AS delta_mu, NULL::DOUBLE AS length_m
+  FROM valid
+  UNION ALL
+  SELECT w.request_id, r.rank,
+    CASE WHEN r.cost <= w.remaining THEN w.remaining - r.cost ELSE w.remaining END,
+    r.cost <= w.remaining, r.segment_id, r.cost, r.delta_mu, r.length_m
+  FROM req_walk w JOIN req_ranking r ON r.request_id = w.request_id AND r.rank = w.rank + 1
+),
+req_picks AS (SELECT * FROM req_walk WHERE taken)
+SELECT v.request_id, v.network_id, v.horizon_years AS horizon, v.budget_eur AS budget,
+  round_even(coalesce(sum(p.cost), 0), 0) AS total_cost, count(p.segment_id)::BIGINT AS n_selected,
+  round_even(coalesce(sum(p.length_m), 0) / 1000.0e0, 2) AS km,
+  round_even(coalesce(sum(p.delta_mu), 0), 2) AS failures_avoided,
+  round_even(1.96e0 * sqrt(coalesce(sum(p.delta_mu), 0)), 2) AS half_width,
+  coalesce(list(p.segment_id ORDER BY p.rank) FILTER (WHERE p.segment_id IS NOT NULL), []) AS segment_ids
+FROM valid v LEFT JOIN req_picks p ON p.request_id = v.request_id
+GROUP BY v.request_id, v.network_id, v.horizon_years, v.budget_eur"""
