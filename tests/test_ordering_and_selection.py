@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -46,7 +47,8 @@ def _walk(costs, budget):
     return taken
 
 
-def test_selection_equals_the_sequential_walk(spark):
+@pytest.mark.parametrize("max_rounds", [64, 1])
+def test_selection_equals_the_sequential_walk(spark, max_rounds):
     rng = random.Random(11)
     rows, budgets, expected = [], [], {}
     for g in range(40):
@@ -60,6 +62,6 @@ def test_selection_equals_the_sequential_walk(spark):
                                          "delta_mu double")
     b = spark.createDataFrame(budgets, "network_id string, budget double")
     got = {}
-    for r in budget_selection(ranked, b).orderBy("network_id", "pick_order").collect():
+    for r in budget_selection(ranked, b, max_rounds=max_rounds).orderBy("network_id", "pick_order").collect():
         got.setdefault(r["network_id"], []).append(r["rank"])
     assert {k: v for k, v in expected.items() if v} == got
