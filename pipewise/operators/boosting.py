@@ -25,12 +25,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pipewise.config import ModelParams
-from pipewise.session import ship_code
+from pipewise.session import materialize, ship_code
 
 FEATURES = ["age", "diameter_mm", "past_failures", "past_rate", "material_rate"]
 FINAL = -1  # model id of the model fitted on every fold
@@ -157,24 +157,45 @@ def _group_seed(key: tuple, seed: int) -> int:
 
 
 def fit_group_models(group: list[str], params: ModelParams, n_trees: int):
-    """The ``applyInPandas`` function: final and per-fold models of one group's cells."""
+    """The ``applyInPandas`` function: one model of one group from the cells it may see.
+
+    The key is the unit number, the group and the model id: ``FINAL`` for
+    the model fitted on every fold, otherwise the id of the held-out fold.
+    """
     def fit(key, cells):
+        group_key, model = tuple(key[1:-1]), int(key[-1])
+        part = cells.groupby([f"b{i}" for i in range(len(FEATURES))], as_index=False)[["y", "e", "n"]].sum()
+        rng = np.random.default_rng(_group_seed((group_key, model), params.seed))
+        base, trees = fit_booster(part, params, n_trees, rng)
         out = []
-        for model in [FINAL, *range(params.n_folds)]:
-            part = cells if model == FINAL else cells[cells["fold"] != model]
-            part = part.groupby([f"b{i}" for i in range(len(FEATURES))], as_index=False)[["y", "e", "n"]].sum()
-            rng = np.random.default_rng(_group_seed((key, model), params.seed))
-            base, trees = fit_booster(part, params, n_trees, rng)
-            for t, (feat, split, left, right, value, cover) in enumerate(trees):
-                out.append(pd.DataFrame({
-                    "network_id": key[0], "cutoff": int(key[1]), "model": model, "tree": t,
-                    "node": np.arange(len(feat)), "feature": feat, "split_bin": split, "left": left,
-                    "right": right, "value": value, "cover": cover, "base": base,
-                }))
+        for t, (feat, split, left, right, value, cover) in enumerate(trees):
+            out.append(pd.DataFrame({
+                "network_id": group_key[0], "cutoff": int(group_key[1]), "model": model, "tree": t,
+                "node": np.arange(len(feat)), "feature": feat, "split_bin": split, "left": left,
+                "right": right, "value": value, "cover": cover, "base": base,
+            }))
         return pd.concat(out, ignore_index=True)
     return fit
 
 
+def model_cells(cells: DataFrame, group: list[str], params: ModelParams) -> DataFrame:
+    """Cells tagged with each model that trains on them, one fitting task per model.
+
+    A cell feeds the final model and every fold model whose held-out fold it
+    is not in.  The (group, model) units are few (networks x cut-offs x
+    (folds + 1)), so they are numbered on a small table and the cells are
+    range-partitioned on that number: each unit is fitted by its own task
+    instead of whatever the shuffle would put together.
+    """
+    models = F.array(F.lit(FINAL), *[F.when(F.col("fold") != m, F.lit(m)) for m in range(params.n_folds)])
+    tagged = cells.withColumn("model", F.explode(models)).filter(F.col("model").isNotNull())
+    units = tagged.select(*group, "model").distinct()
+    numbered = units.withColumn("__unit", F.row_number().over(Window.orderBy(*group, "model"))).cache()
+    n_units = numbered.count()
+    tagged = tagged.join(F.broadcast(numbered), [*group, "model"])
+    return tagged.repartitionByRange(max(n_units, 1), "__unit"), numbered
+
+
 @dataclass
 class Forest:
     """Trees of every (network, cutoff, model), held as NumPy arrays for scoring."""
@@ -228,10 +249,14 @@ def fit_forest(rows: DataFrame, params: ModelParams, n_trees: int, group=("netwo
     and ``exposure``.
     """
     group = list(group)
-    edges = bin_edges(rows, group, params.n_bins)
-    cells = training_cells(rows, edges, group, params)
+    # Both are bounded (one row per group; cells by the bin grid) and are read
+    # by the unit count, the fit and the threshold lookup: compute them once.
+    edges = materialize(bin_edges(rows, group, params.n_bins))
+    cells = materialize(training_cells(rows, edges, group, params))
     ship_code()
-    trees = cells.groupBy(*group).applyInPandas(fit_group_models(group, params, n_trees), TREE_SCHEMA)
+    tagged, numbered = model_cells(cells, group, params)
+    # Grouping on the unit first keeps the range partitioning: no second shuffle.
+    trees = tagged.groupBy("__unit", *group, "model").applyInPandas(fit_group_models(group, params, n_trees), TREE_SCHEMA)
     with_thr = trees.join(F.broadcast(edges), group).select(
         *trees.columns,
         F.when(F.col("feature") < 0, F.lit(None).cast("double")).otherwise(
@@ -242,6 +267,7 @@ def fit_forest(rows: DataFrame, params: ModelParams, n_trees: int, group=("netwo
         ).alias("threshold"),
     )
     pdf = with_thr.toPandas()
+    numbered.unpersist()
     pdf["threshold"] = pdf["threshold"].fillna(np.inf)
     return pdf
 
