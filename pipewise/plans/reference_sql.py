@@ -623,3 +623,18 @@ SELECT v.request_id, v.network_id, v.horizon_years AS horizon, v.budget_eur AS b
   coalesce(list(p.segment_id ORDER BY p.rank) FILTER (WHERE p.segment_id IS NOT NULL), []) AS segment_ids
 FROM valid v LEFT JOIN req_picks p ON p.request_id = v.request_id
 GROUP BY v.request_id, v.network_id, v.horizon_years, v.budget_eur"""
+
+
+SCENARIO_PICKS = SCENARIO_BATCH[:SCENARIO_BATCH.index("req_picks AS")] + """req_picks AS (SELECT * FROM req_walk WHERE taken)
+SELECT request_id, row_number() OVER (PARTITION BY request_id ORDER BY rank)::INT AS pick_order,
+       segment_id, cost, delta_mu
+FROM req_picks"""
+
+REQUEST_RANKED_LISTS = ENRICHED + REQUEST_SCOPES + """,
+listed AS (
+  SELECT s.request_id, row_number() OVER (PARTITION BY s.request_id
+           ORDER BY s.score_h3 DESC NULLS LAST, s.segment_id COLLATE "C")::INT AS rank,
+         s.segment_id, s.score_h3, least(coalesce(v.row_limit, 300), 5000) AS row_cap
+  FROM req_scoped s JOIN valid v ON v.request_id = s.request_id
+)
+SELECT request_id, rank, segment_id, score_h3 FROM listed WHERE rank <= row_cap"""
