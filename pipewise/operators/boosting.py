@@ -272,27 +272,78 @@ def fit_forest(rows: DataFrame, params: ModelParams, n_trees: int, group=("netwo
     return pdf
 
 
+# Trees broadcast to the executors at once stay below this many nodes (each
+# node is six numbers); beyond it, networks are scored in bounded chunks.
+MAX_BROADCAST_NODES = 2_000_000
+
+
+def network_chunks(models: dict, max_nodes: int = MAX_BROADCAST_NODES) -> list[list[str]]:
+    """Networks in groups whose trees together stay under ``max_nodes``.
+
+    One network's trees are bounded by the model settings (models x trees x
+    nodes per tree), so every group is bounded; a network is never split.
+    """
+    size: dict = {}
+    for (net, _, _), (_, trees) in models.items():
+        size[net] = size.get(net, 0) + sum(len(t[0]) for t in trees)
+    chunks, current, total = [], [], 0
+    for net in sorted(size):
+        if current and total + size[net] > max_nodes:
+            chunks.append(current)
+            current, total = [], 0
+        current.append(net)
+        total += size[net]
+    if current:
+        chunks.append(current)
+    return chunks
+
+
+def by_network_chunks(rows: DataFrame, models: dict, build, max_nodes: int = MAX_BROADCAST_NODES) -> DataFrame:
+    """``build(rows, models)`` with a bounded broadcast: one pass per chunk of networks, unioned.
+
+    Rows of networks without a model go through ``build`` with no trees, as
+    they would in a single pass.
+    """
+    chunks = network_chunks(models, max_nodes)
+    if len(chunks) <= 1:
+        return build(rows, models)
+    net = F.col("network_id")
+    parts = []
+    for chunk in chunks:
+        keep = set(chunk)
+        parts.append(build(rows.filter(net.isin(chunk)), {k: v for k, v in models.items() if k[0] in keep}))
+    every = [n for c in chunks for n in c]
+    parts.append(build(rows.filter(net.isNull() | ~net.isin(every)), {}))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def score_rows(rows: DataFrame, forest: Forest, model_col: str | None = None, model: int = FINAL,
-               out_col: str = "log_rate") -> DataFrame:
+               out_col: str = "log_rate", max_nodes: int = MAX_BROADCAST_NODES) -> DataFrame:
     """Add the predicted log yearly rate per km; the model is picked per row by
     (network_id, cutoff) and either a fixed model id or the id in ``model_col``."""
     ship_code()
-    spark = rows.sparkSession
-    shared = spark.sparkContext.broadcast(forest.models)
     schema = T.StructType([*rows.schema.fields, T.StructField(out_col, T.DoubleType())])
 
-    def run(batches):
-        models = shared.value
-        for pdf in batches:
-            out = np.full(len(pdf), np.nan)
-            if len(pdf):
-                ids = pdf[model_col].to_numpy() if model_col else np.full(len(pdf), model)
-                keys = list(zip(pdf["network_id"], pdf["cutoff"].astype(int), ids.astype(int)))
-                x = feature_matrix(pdf)
-                frame = pd.DataFrame({"k": keys})
-                for k, idx in frame.groupby("k").indices.items():
-                    if k in models:
-                        out[idx] = predict_log_rate(models, k, x[idx])
-            yield pdf.assign(**{out_col: out})
-
-    return rows.mapInPandas(run, schema)
+    def build(part: DataFrame, models: dict) -> DataFrame:
+        shared = part.sparkSession.sparkContext.broadcast(models)
+
+        def run(batches):
+            held = shared.value
+            for pdf in batches:
+                out = np.full(len(pdf), np.nan)
+                if len(pdf):
+                    ids = pdf[model_col].to_numpy() if model_col else np.full(len(pdf), model)
+                    keys = list(zip(pdf["network_id"], pdf["cutoff"].astype(int), ids.astype(int)))
+                    x = feature_matrix(pdf)
+                    frame = pd.DataFrame({"k": keys})
+                    for k, idx in frame.groupby("k").indices.items():
+                        if k in held:
+                            out[idx] = predict_log_rate(held, k, x[idx])
+                yield pdf.assign(**{out_col: out})
+
+        return part.mapInPandas(run, schema)
+
+    return by_network_chunks(rows, forest.models, build, max_nodes)

@@ -81,6 +81,29 @@ def test_attributions_add_up(fitted):
     assert np.allclose(total, m["log_rate"], atol=1e-9)
 
 
+def test_scoring_in_network_chunks_equals_one_pass(fitted):
+    rows, forest = fitted
+    net = rows.select("network_id").first()[0]
+    # A second network with the same trees, and one with no model at all.
+    twin = {(("T2",) + k[1:]): v for k, v in forest.models.items() if k[0] == net}
+    both = boosting.Forest({**forest.models, **twin})
+    sample = rows.orderBy("segment_id").limit(60)
+    many = sample.unionByName(sample.withColumn("network_id", F.lit("T2"))).unionByName(
+        sample.withColumn("network_id", F.lit("T3")))
+    assert len(boosting.network_chunks(both.models, max_nodes=1)) == 2
+    one = boosting.score_rows(many, both).toPandas()
+    chunked = boosting.score_rows(many, both, max_nodes=1).toPandas()
+    key = ["network_id", "segment_id"]
+    a, b = one.sort_values(key).reset_index(drop=True), chunked.sort_values(key).reset_index(drop=True)
+    assert len(a) == len(b) == 180
+    assert np.allclose(a["log_rate"], b["log_rate"], equal_nan=True)
+    assert a.loc[a["network_id"] == "T3", "log_rate"].isna().all()
+    phi_one = explain.attributions(many, both).toPandas().sort_values(key).reset_index(drop=True)
+    phi_chunked = explain.attributions(many, both, max_nodes=1).toPandas().sort_values(key).reset_index(drop=True)
+    assert len(phi_one) == len(phi_chunked) == 120
+    assert np.allclose(phi_one["output"], phi_chunked["output"])
+
+
 def test_platt_is_the_penalised_optimum(spark):
     rng = np.random.default_rng(5)
     p = rng.uniform(0.01, 0.6, 300)
