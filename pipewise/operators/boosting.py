@@ -204,13 +204,25 @@ class Forest:
 
     @staticmethod
     def from_frame(trees: pd.DataFrame) -> "Forest":
-        models = {}
-        for (net, cut, model), part in trees.groupby(["network_id", "cutoff", "model"]):
-            tlist = []
-            for _, t in part.sort_values(["tree", "node"]).groupby("tree"):
-                tlist.append(tuple(t[c].to_numpy() for c in ("feature", "threshold", "left", "right",
-                                                             "value", "cover")))
-            models[(net, int(cut), int(model))] = (float(part["base"].iloc[0]), tlist)
+        """Slice the sorted tree table into per-tree node arrays (no per-group pandas work)."""
+        order = ["network_id", "cutoff", "model", "tree", "node"]
+        pdf = trees.sort_values(order, kind="stable").reset_index(drop=True)
+        cols = [pdf[c].to_numpy() for c in ("feature", "threshold", "left", "right", "value", "cover")]
+        net, cut, mod, tree = (pdf[c].to_numpy() for c in ("network_id", "cutoff", "model", "tree"))
+        base = pdf["base"].to_numpy(dtype=float)
+        n = len(pdf)
+        if n == 0:
+            return Forest({})
+        new_tree = np.ones(n, dtype=bool)
+        new_tree[1:] = (net[1:] != net[:-1]) | (cut[1:] != cut[:-1]) | (mod[1:] != mod[:-1]) | (tree[1:] != tree[:-1])
+        starts = np.flatnonzero(new_tree)
+        ends = np.append(starts[1:], n)
+        models: dict = {}
+        for a, b in zip(starts, ends):
+            key = (net[a], int(cut[a]), int(mod[a]))
+            if key not in models:
+                models[key] = (float(base[a]), [])
+            models[key][1].append(tuple(c[a:b] for c in cols))
         return Forest(models)
 
 

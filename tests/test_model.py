@@ -154,3 +154,26 @@ def test_folds_are_reproducible_and_balanced(spark):
     counts = {r["f"]: r["count"] for r in f.groupBy("f").count().collect()}
     assert set(counts) == {0, 1, 2} and min(counts.values()) > 900
     assert f.collect() == df.select(boosting.fold_of(42, 3).alias("f")).collect()
+
+
+def test_forest_from_frame_slices_each_tree_in_node_order():
+    rng = np.random.default_rng(1)
+    parts = []
+    for net in ("A", "B"):
+        for m in (-1, 0, 1, 2):
+            for t in range(20):
+                k = int(rng.integers(1, 8))
+                parts.append(pd.DataFrame({
+                    "network_id": net, "cutoff": 2018, "model": m, "tree": t, "node": np.arange(k)[::-1],
+                    "feature": rng.integers(-1, 5, k), "threshold": rng.random(k),
+                    "left": rng.integers(0, k, k), "right": rng.integers(0, k, k),
+                    "value": rng.random(k), "cover": rng.random(k), "base": 0.5 + m}))
+    table = pd.concat(parts).sample(frac=1, random_state=3)
+    models = boosting.Forest.from_frame(table).models
+    assert len(models) == 8
+    cols = ("feature", "threshold", "left", "right", "value", "cover")
+    for (net, cut, m), (base, trees) in models.items():
+        assert base == 0.5 + m and len(trees) == 20
+        for t, arrays in enumerate(trees):
+            want = table[(table.network_id == net) & (table.model == m) & (table.tree == t)].sort_values("node")
+            assert all(np.array_equal(a, want[c].to_numpy()) for a, c in zip(arrays, cols))
