@@ -76,55 +76,76 @@ def training_cells(rows: DataFrame, edges: DataFrame, group: list[str], params:
 # --------------------------------------------------------------- tree growing
 
 def _grow_tree(bins, g, h, n, active, depth, lam, min_child, features, n_bins):
-    """One regression tree on gradient statistics; returns node arrays and leaf of each cell."""
-    feat, split, left, right, value, cover = [], [], [], [], [], []
+    """One regression tree on gradient statistics; returns node arrays and leaf of each cell.
 
-    def new_node():
-        for lst, v in ((feat, -1), (split, -1), (left, -1), (right, -1), (value, 0.0), (cover, 0.0)):
-            lst.append(v)
-        return len(feat) - 1
-
-    root = new_node()
+    Grown level by level: the gradient histograms of every node of a level
+    come from one ``bincount`` per feature over (node, bin) keys, so the cost
+    per level does not grow with the number of nodes.  Nodes are numbered as
+    they are created, left child before right, in the order of their parents.
+    """
+    max_nodes = 2 ** (depth + 1) - 1
+    feat = np.full(max_nodes, -1, dtype=np.int64)
+    split = np.full(max_nodes, -1, dtype=np.int64)
+    left = np.full(max_nodes, -1, dtype=np.int64)
+    right = np.full(max_nodes, -1, dtype=np.int64)
+    value = np.zeros(max_nodes)
+    cover = np.zeros(max_nodes)
+    n_nodes = 1
     node_of = np.zeros(len(g), dtype=np.int64)
-    frontier = [root]
+    frontier = np.array([0], dtype=np.int64)
     for level in range(depth + 1):
-        next_frontier = []
-        for nd in frontier:
-            idx = np.nonzero((node_of == nd) & active)[0]
-            all_idx = np.nonzero(node_of == nd)[0]
-            G, H = g[idx].sum(), h[idx].sum()
-            cover[nd] = float(n[idx].sum())
-            value[nd] = -G / (H + lam)
-            if level == depth or len(idx) < 2:
-                continue
-            best = (0.0, -1, -1)
-            parent = G * G / (H + lam)
-            for j in features:
-                gb = np.bincount(bins[idx, j], weights=g[idx], minlength=n_bins)
-                hb = np.bincount(bins[idx, j], weights=h[idx], minlength=n_bins)
-                gl, hl = np.cumsum(gb)[:-1], np.cumsum(hb)[:-1]
-                gr, hr = G - gl, H - hl
-                ok = (hl >= min_child) & (hr >= min_child)
-                if not ok.any():
-                    continue
-                gain = np.where(ok, gl * gl / (hl + lam) + gr * gr / (hr + lam) - parent, -np.inf)
-                k = int(np.argmax(gain))
-                if gain[k] > best[0] + 1e-12:
-                    best = (float(gain[k]), j, k)
-            if best[1] < 0:
-                continue
-            _, j, k = best
-            lnode, rnode = new_node(), new_node()
-            feat[nd], split[nd], left[nd], right[nd] = j, k, lnode, rnode
-            go_left = bins[all_idx, j] <= k
-            node_of[all_idx[go_left]] = lnode
-            node_of[all_idx[~go_left]] = rnode
-            next_frontier += [lnode, rnode]
-        frontier = next_frontier
-        if not frontier:
+        width = len(frontier)
+        slot_of_node = np.full(max_nodes, -1, dtype=np.int64)
+        slot_of_node[frontier] = np.arange(width)
+        row_slot = slot_of_node[node_of]
+        ai = np.nonzero(active & (row_slot >= 0))[0]
+        s = row_slot[ai]
+        ga, ha = g[ai], h[ai]
+        G = np.bincount(s, weights=ga, minlength=width)
+        H = np.bincount(s, weights=ha, minlength=width)
+        cover[frontier] = np.bincount(s, weights=n[ai], minlength=width)
+        value[frontier] = -G / (H + lam)
+        if level == depth:
+            break
+        splittable = np.bincount(s, minlength=width) >= 2
+        parent = G * G / (H + lam)
+        best_gain = np.zeros(width)
+        best_j = np.full(width, -1, dtype=np.int64)
+        best_k = np.full(width, -1, dtype=np.int64)
+        rows = np.arange(width)
+        for j in features:
+            key = s * n_bins + bins[ai, j]
+            gb = np.bincount(key, weights=ga, minlength=width * n_bins).reshape(width, n_bins)
+            hb = np.bincount(key, weights=ha, minlength=width * n_bins).reshape(width, n_bins)
+            gl, hl = np.cumsum(gb, axis=1)[:, :-1], np.cumsum(hb, axis=1)[:, :-1]
+            gr, hr = G[:, None] - gl, H[:, None] - hl
+            ok = (hl >= min_child) & (hr >= min_child)
+            with np.errstate(divide="ignore", invalid="ignore"):
+                gain = np.where(ok, gl * gl / (hl + lam) + gr * gr / (hr + lam) - parent[:, None], -np.inf)
+            k = np.argmax(gain, axis=1)
+            gk = gain[rows, k]
+            better = splittable & (gk > best_gain + 1e-12)
+            best_gain[better], best_j[better], best_k[better] = gk[better], j, k[better]
+        sp = np.nonzero(best_j >= 0)[0]
+        if not len(sp):
             break
-    return (np.array(feat), np.array(split), np.array(left), np.array(right), np.array(value),
-            np.array(cover)), node_of
+        lnode = n_nodes + 2 * np.arange(len(sp))
+        rnode = lnode + 1
+        n_nodes += 2 * len(sp)
+        parents = frontier[sp]
+        feat[parents], split[parents], left[parents], right[parents] = best_j[sp], best_k[sp], lnode, rnode
+        split_of_slot = np.full(width, -1, dtype=np.int64)
+        split_of_slot[sp] = np.arange(len(sp))
+        moving = np.nonzero(row_slot >= 0)[0]
+        moving = moving[split_of_slot[row_slot[moving]] >= 0]
+        slot = row_slot[moving]
+        i = split_of_slot[slot]
+        go_left = bins[moving, best_j[slot]] <= best_k[slot]
+        node_of[moving] = np.where(go_left, lnode[i], rnode[i])
+        frontier = np.empty(2 * len(sp), dtype=np.int64)
+        frontier[0::2], frontier[1::2] = lnode, rnode
+    k = n_nodes
+    return (feat[:k], split[:k], left[:k], right[:k], value[:k], cover[:k]), node_of
 
 
 def fit_booster(cells: pd.DataFrame, params: ModelParams, n_trees: int, rng: np.random.Generator):
