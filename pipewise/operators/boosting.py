@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pipewise.config import ModelParams
-from pipewise.session import materialize, ship_code
+from pipewise.session import materialize, ship_code, to_pandas
 
 FEATURES = ["age", "diameter_mm", "past_failures", "past_rate", "material_rate"]
 FINAL = -1  # model id of the model fitted on every fold
@@ -299,7 +299,7 @@ def fit_forest(rows: DataFrame, params: ModelParams, n_trees: int, group=("netwo
             )
         ).alias("threshold"),
     )
-    pdf = with_thr.toPandas()
+    pdf = to_pandas(with_thr)
     numbered.unpersist()
     pdf["threshold"] = pdf["threshold"].fillna(np.inf)
     return pdf

@@ -56,6 +56,25 @@ def materialize(df: DataFrame) -> DataFrame:
     return out
 
 
+def to_pandas(df: DataFrame):
+    """Collect a bounded result to pandas through Arrow batches.
+
+    Arrow transfer is switched on for this call only and the session's own
+    setting is put back afterwards.
+    """
+    conf = df.sparkSession.conf
+    key = "spark.sql.execution.arrow.pyspark.enabled"
+    before = conf.get(key, None)
+    conf.set(key, "true")
+    try:
+        return df.toPandas()
+    finally:
+        if before is None:
+            conf.unset(key)
+        else:
+            conf.set(key, before)
+
+
 def local_session(cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:
     """A local session with the settings the jobs expect (UTC, AQE, no UI)."""
     return (
