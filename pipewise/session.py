@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+from contextlib import contextmanager
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -56,18 +57,14 @@ def materialize(df: DataFrame) -> DataFrame:
     return out
 
 
-def to_pandas(df: DataFrame):
-    """Collect a bounded result to pandas through Arrow batches.
-
-    Arrow transfer is switched on for this call only and the session's own
-    setting is put back afterwards.
-    """
-    conf = df.sparkSession.conf
-    key = "spark.sql.execution.arrow.pyspark.enabled"
+@contextmanager
+def session_setting(spark: SparkSession, key: str, value: str):
+    """Set one session setting for the duration of a block, then put the old value back."""
+    conf = spark.conf
     before = conf.get(key, None)
-    conf.set(key, "true")
+    conf.set(key, value)
     try:
-        return df.toPandas()
+        yield
     finally:
         if before is None:
             conf.unset(key)
@@ -75,6 +72,21 @@ def to_pandas(df: DataFrame):
             conf.set(key, before)
 
 
+def partition_values_as_text(spark: SparkSession):
+    """Keep partition folder values (network codes such as ``007``) as text while listing."""
+    return session_setting(spark, "spark.sql.sources.partitionColumnTypeInference.enabled", "false")
+
+
+def to_pandas(df: DataFrame):
+    """Collect a bounded result to pandas through Arrow batches.
+
+    Arrow transfer is switched on for this call only and the session's own
+    setting is put back afterwards.
+    """
+    with session_setting(df.sparkSession, "spark.sql.execution.arrow.pyspark.enabled", "true"):
+        return df.toPandas()
+
+
 def local_session(cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:
     """A local session with the settings the jobs expect (UTC, AQE, no UI)."""
     return (

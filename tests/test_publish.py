@@ -23,6 +23,14 @@ def test_rewriting_one_network_keeps_the_others(spark):
     assert got == {("A", 10), ("B", 2)}
 
 
+def test_numeric_looking_network_codes_read_back_as_text(spark):
+    out = os.path.join(tempfile.mkdtemp(prefix="pipewise-test-"), "codes")
+    sinks.write_partitioned(spark.createDataFrame([("007", 1), ("12", 2)], "network_id string, v int"), out)
+    back = sinks.read_back(spark, out)
+    assert dict(back.dtypes)["network_id"] == "string"
+    assert {(r["network_id"], r["v"]) for r in back.collect()} == {("007", 1), ("12", 2)}
+
+
 def test_geojson_lines_keep_null_properties(spark):
     rows = spark.createDataFrame(
         [("N", "S1", 1, None, "PVC", None, 1990, [[5.0, 45.0], [5.001, 45.001]])],
