@@ -177,3 +177,28 @@ def test_forest_from_frame_slices_each_tree_in_node_order():
         for t, arrays in enumerate(trees):
             want = table[(table.network_id == net) & (table.model == m) & (table.tree == t)].sort_values("node")
             assert all(np.array_equal(a, want[c].to_numpy()) for a, c in zip(arrays, cols))
+
+
+def test_each_fold_model_never_sees_its_held_out_fold(spark):
+    params = ModelParams()
+    cells = spark.createDataFrame(
+        [(net, 2018, fold, fold, 0, 0, 0, 0, 1.0, 1.0, 1.0) for net in ("A", "B") for fold in range(3)],
+        "network_id string, cutoff int, fold int, b0 int, b1 int, b2 int, b3 int, b4 int, y double, e double, n double")
+    tagged, numbered = boosting.model_cells(cells, ["network_id", "cutoff"], params)
+    rows = tagged.select("network_id", "fold", "model", "__unit", F.spark_partition_id().alias("part")).collect()
+    seen = {}
+    for r in rows:
+        seen.setdefault((r["network_id"], r["model"]), set()).add(r["fold"])
+    for net in ("A", "B"):
+        assert seen[(net, boosting.FINAL)] == {0, 1, 2}
+        for m in range(3):
+            assert seen[(net, m)] == {0, 1, 2} - {m}
+    # Eight units, numbered 1..8, each alone in its own partition.
+    units = {r["__unit"] for r in rows}
+    assert units == set(range(1, 9))
+    part_of = {}
+    for r in rows:
+        part_of.setdefault(r["__unit"], set()).add(r["part"])
+    assert all(len(p) == 1 for p in part_of.values())
+    assert len({next(iter(p)) for p in part_of.values()}) == 8
+    numbered.unpersist()
