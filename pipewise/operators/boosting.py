@@ -199,14 +199,18 @@ def fit_group_models(group: list[str], params: ModelParams, n_trees: int):
     return fit
 
 
-def model_cells(cells: DataFrame, group: list[str], params: ModelParams) -> DataFrame:
+def model_cells(cells: DataFrame, group: list[str], params: ModelParams) -> tuple[DataFrame, DataFrame]:
     """Cells tagged with each model that trains on them, one fitting task per model.
 
     A cell feeds the final model and every fold model whose held-out fold it
     is not in.  The (group, model) units are few (networks x cut-offs x
     (folds + 1)), so they are numbered on a small table and the cells are
     range-partitioned on that number: each unit is fitted by its own task
-    instead of whatever the shuffle would put together.
+    instead of whatever the shuffle would put together.  The numbering is a
+    total order on unique keys, so a recomputed unit table numbers alike.
+
+    Returns the partitioned cells and the cached unit table (unpersist it
+    once the fit has run).
     """
     models = F.array(F.lit(FINAL), *[F.when(F.col("fold") != m, F.lit(m)) for m in range(params.n_folds)])
     tagged = cells.withColumn("model", F.explode(models)).filter(F.col("model").isNotNull())
