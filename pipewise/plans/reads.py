@@ -26,6 +26,7 @@ from pipewise.operators.grading import with_grades
 from pipewise.operators.ordering import rank_within
 from pipewise.operators.scope import Scope
 from pipewise.plans.context import Workspace
+from pipewise.sources.tables import conform_segments as conform_raw_segments
 
 KEY = ["network_id", "segment_id"]
 
@@ -37,6 +38,16 @@ def conform_segments(spark: SparkSession, root: str) -> DataFrame:
     return Workspace(spark, root).segments
 
 
+def segments_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Segment ids whose re-surveyed rows still differ, with their row count.
+
+    These ids are left out of the clean inventory; the list tells the data
+    owners which records to settle.
+    """
+    _, quarantine = conform_raw_segments(Workspace(spark, root).raw("pipe_segments"), with_quarantine=True)
+    return quarantine.select(*KEY, F.col("n_rows").cast("long"), "reason")
+
+
 def ingest_failure_log(spark: SparkSession, root: str) -> DataFrame:
     """The failure log read with its schema, every recorded row kept."""
     return Workspace(spark, root).failures

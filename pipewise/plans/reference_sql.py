@@ -102,6 +102,20 @@ PLAIN = "WITH " + CONFORMED + "\n"
 
 CONFORM_SEGMENTS = PLAIN + "SELECT * FROM conformed"
 
+SEGMENTS_QUARANTINE = """
+WITH versions AS (
+  SELECT network_id, segment_id, count(*) AS n_versions
+  FROM (SELECT DISTINCT network_id, segment_id, material_family, material, diameter_mm, length_m,
+               install_year, x1, y1, x2, y2 FROM pipe_segments)
+  GROUP BY network_id, segment_id
+),
+counted AS (
+  SELECT network_id, segment_id, count(*)::BIGINT AS n_rows FROM pipe_segments GROUP BY network_id, segment_id
+)
+SELECT c.network_id, c.segment_id, c.n_rows, 'conflicting_rows' AS reason
+FROM counted c JOIN versions v USING (network_id, segment_id)
+WHERE v.n_versions > 1"""
+
 INGEST_FAILURE_LOG = PLAIN + "SELECT * FROM failures"
 
 CONFORM_SUBSCRIBERS = PLAIN + "SELECT * FROM subs"
