@@ -31,6 +31,19 @@ def test_numeric_looking_network_codes_read_back_as_text(spark):
     assert {(r["network_id"], r["v"]) for r in back.collect()} == {("007", 1), ("12", 2)}
 
 
+def test_csv_outputs_carry_a_header_and_read_back_per_network(spark):
+    from pipewise.sources import csv_folders
+
+    out = os.path.join(tempfile.mkdtemp(prefix="pipewise-test-"), "scores.csv")
+    scores = spark.createDataFrame([("A", "S1", 0.1, 0.2, 0.3), ("B", "S2", None, 0.5, None)],
+                                   "network_id string, segment_id string, score_h1 double, score_h3 double, "
+                                   "score_h5 double")
+    sinks.write_partitioned(scores, out, fmt="csv")
+    back = csv_folders.scan_scores(spark, out, rename={})
+    got = {tuple(r) for r in back.select("network_id", "segment_id", "score_h1", "score_h3", "score_h5").collect()}
+    assert got == {("A", "S1", 0.1, 0.2, 0.3), ("B", "S2", None, 0.5, None)}
+
+
 def test_geojson_lines_keep_null_properties(spark):
     rows = spark.createDataFrame(
         [("N", "S1", 1, None, "PVC", None, 1990, [[5.0, 45.0], [5.001, 45.001]])],
