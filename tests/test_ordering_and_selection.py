@@ -65,3 +65,23 @@ def test_selection_equals_the_sequential_walk(spark, max_rounds):
     for r in budget_selection(ranked, b, max_rounds=max_rounds).orderBy("network_id", "pick_order").collect():
         got.setdefault(r["network_id"], []).append(r["rank"])
     assert {k: v for k, v in expected.items() if v} == got
+
+
+def test_results_do_not_depend_on_the_input_partitioning(spark):
+    rng = random.Random(5)
+    rows = [("hot" if rng.random() < 0.6 else f"g{rng.randrange(4)}", f"s{i:04d}",
+             round(rng.uniform(1, 400), 2)) for i in range(800)]
+    base = spark.createDataFrame(rows, "network_id string, segment_id string, cost double")
+    budgets = spark.createDataFrame([(g, 5000.0) for g in ("hot", "g0", "g1", "g2", "g3")],
+                                    "network_id string, budget double")
+    outcomes = []
+    for n_in, parts in ((1, 3), (5, 7), (13, 2)):
+        df = base.repartition(n_in)
+        ranked = rank_within(df, ["network_id"], [F.col("cost").asc(), F.col("segment_id").asc()],
+                             sums={"run": F.col("cost")}, parts=parts)
+        ranks = sorted((r["network_id"], r["segment_id"], r["rank"], float(r["run"])) for r in ranked.collect())
+        picks = budget_selection(ranked.withColumn("delta_mu", F.lit(0.1)).drop("run"), budgets)
+        chosen = sorted((r["network_id"], r["pick_order"], r["segment_id"]) for r in picks.collect())
+        outcomes.append((ranks, chosen))
+    assert outcomes[0] == outcomes[1] == outcomes[2]
+    assert len(outcomes[0][0]) == 800 and outcomes[0][1]
