@@ -2,10 +2,8 @@
 
 Whether a token may follow another is decided by the two alone, so encoding is
 a walk over tokens that agree with their neighbours.  The transducer reads one
-byte at a time.  Its state is the set of partial tokens that may still be right,
-each with the tokens it has not written yet; what all of them share is written
-at once.  States are made when first reached and kept in a table of bounded
-size.
+byte at a time and knows which tokens end there; the one that agrees with the
+token before it is right.  States are made when first reached.
 """
 
 from __future__ import annotations
@@ -73,84 +71,72 @@ class Merges:
 class Transducer:
     """Deterministic bytes-to-tokens machine, built as it is used.
 
-    A state is a set of threads ``(last token, bytes since)``.  On each byte a
-    thread grows while some token still begins so; where its bytes are a token
-    that may follow the last one, a new thread starts behind it.  One token at
-    most can end at a position, so the move and the token that ends there are
-    functions of state and byte.  Threads die within the longest token: once a
-    single one is left, the tokens up to its start are final and are written.
+    A state stands for all token beginnings that are open after a byte; they
+    are the ends of the longest one, which names the state.  A move lists the
+    tokens that end with its byte.  Just one of them may follow the token before
+    it, so every position has one last token.  When no beginning older than the
+    current byte is open, the tokens up to there are final and are written; that
+    is within the length of the longest token.
     """
 
-    def __init__(self, merges: Merges, states: int = 300_000):
-        self.merges, self.states = merges, states
+    def __init__(self, merges: Merges, remembered: int = 500_000):
+        self.merges, self.remembered = merges, remembered
         self.beginnings = {t[:n] for t in merges.ranks for n in range(1, len(t) + 1)}
-        self.packed = {t: (len(t), r.to_bytes(4, "little")) for t, r in merges.ranks.items()}
+        self.packed = {t: r.to_bytes(4, "little") for t, r in merges.ranks.items()}
         self.follows: dict[tuple[bytes, bytes], bool] = {}
-        self.clear()
-
-    def clear(self) -> None:
-        """Forget all states but the first."""
-        first = ((b"", b""),)
-        self.number, self.threads, self.table = {first: 0}, [first], [{}]
+        self.number, self.names, self.table = {b"": 0}, [b""], [{}]
 
     def may_follow(self, last: bytes, token: bytes) -> bool:
-        if not last:
-            return True
-        known = self.follows.get((last, token))
-        if known is None:
-            if len(self.follows) > 4 * self.states:
-                self.follows.clear()
-            known = self.follows[last, token] = self.merges.side_by_side(last, token)
+        if len(self.follows) > self.remembered:
+            self.follows.clear()
+        known = self.follows[last, token] = not last or self.merges.side_by_side(last, token)
         return known
 
     def step(self, state: int, byte: int) -> tuple:
-        """Add one move to the table: next state, the token that ends here, whether all before is final."""
-        added, ended, grown = bytes((byte,)), None, []
-        for last, part in self.threads[state]:
-            part += added
-            if part in self.beginnings:
-                grown.append((last, part))
-                if ended is None and part in self.packed and self.may_follow(last, part):
-                    ended = part
-        if ended:
-            grown.append((ended, b""))
-        key = tuple(grown)
-        target = self.number.get(key)
-        if target is None:
-            target = self.number[key] = len(self.threads)
-            self.threads.append(key)
+        """Add a move: next state, tokens that end here (longest first) with their lengths, the last of them, and
+        whether the byte starts the only open beginning."""
+        name = self.names[state] + bytes((byte,))
+        while name not in self.beginnings:
+            name = name[1:]
+        if name not in self.number:
+            self.number[name] = len(self.names)
+            self.names.append(name)
             self.table.append({})
-        move = self.table[state][byte] = (target, self.packed.get(ended), len(key) == 1 and ended is not None)
+        ended = [name[i:] for i in range(len(name)) if name[i:] in self.packed]
+        move = self.table[state][byte] = (self.number[name], [(t, len(t)) for t in ended[:-1]], ended[-1], len(name) == 1)
         return move
 
     def encode(self, piece: bytes) -> bytes:
         """Ids of one piece as little-endian 32-bit integers."""
-        if len(self.threads) > self.states:
-            self.clear()
-        state, table, ends, written = 0, self.table, [], []
+        table, follows, written = self.table, self.follows, []
+        state, ends = 0, [b""]  # the last token at each position since the last write
         for byte in piece:
-            state, end, final = table[state].get(byte) or self.step(state, byte)
-            ends.append(end)
-            if final:
-                written += _back(ends)
-                ends.clear()
-        return b"".join(written + _back(ends))
-
-
-def _back(ends: list) -> list[bytes]:
-    """The tokens that lead to the last position, from the token that ends at each one."""
-    out, at = [], len(ends)
-    while at:
-        size, packed = ends[at - 1]
-        out.append(packed)
-        at -= size
-    return out[::-1]
+            state, longer, token, alone = table[state].get(byte) or self.step(state, byte)
+            if alone and len(ends) > 1:
+                written += self._back(ends)
+                ends = [ends[-1]]
+            for t, n in longer:
+                last = ends[-n]
+                known = follows.get((last, t))
+                if known or known is None and self.may_follow(last, t):
+                    token = t
+                    break
+            ends.append(token)
+        return b"".join(written + self._back(ends))
+
+    def _back(self, ends: list[bytes]) -> list[bytes]:
+        """Packed tokens that lead to the last position."""
+        out, at = [], len(ends) - 1
+        while at > 0:
+            out.append(self.packed[ends[at]])
+            at -= len(ends[at])
+        return out[::-1]
 
 
 class Encoder:
     """Texts to packed ids; pieces seen before are looked up."""
 
-    def __init__(self, merges: Merges, remembered: int = 1_000_000):
+    def __init__(self, merges: Merges, remembered: int = 600_000):
         self.transducer, self.remembered = Transducer(merges), remembered
         self.pieces: dict[str, bytes] = {}
         self.any_script, self.latin = regex.compile(PATTERN), re.compile(LATIN_PATTERN)
