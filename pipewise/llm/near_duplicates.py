@@ -37,14 +37,14 @@ _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
 class Shingler:
-    """Texts to sets of 64-bit shingle hashes; word hashes are remembered."""
+    """Texts to 64-bit shingle hashes; word hashes are remembered."""
 
     def __init__(self, remembered: int = 1_000_000):
         self.known: dict[str, int] = {}
         self.remembered = remembered
 
     def __call__(self, text: str | None) -> tuple[str, np.ndarray]:
-        """A key of the word sequence, and the distinct shingles.
+        """A key of the word sequence, and its shingles.
 
         Letter case and punctuation do not count.  Fewer than five words are
         one shingle; a text without words has none and is keyed by its characters.
@@ -62,14 +62,14 @@ class Shingler:
         for j in range(min(SHINGLE, len(h))):
             s += h[j:j + n] * _PLACES[j]
         s = (s ^ (s >> np.uint64(31))) * _MIX
-        return xxhash.xxh3_128_hexdigest(h.tobytes()), np.unique(s ^ (s >> np.uint64(29)))
+        return xxhash.xxh3_128_hexdigest(h.tobytes()), s ^ (s >> np.uint64(29))
 
 
 def signature(shingles: np.ndarray) -> np.ndarray:
     """MinHash values, 16 bits each; four in a row make the key of a band."""
     least = np.full(len(_FACTORS), np.iinfo("uint64").max, "uint64")
-    for at in range(0, len(shingles), 2048):
-        least = np.minimum(least, (shingles[at:at + 2048, None] * _FACTORS).min(axis=0))
+    for at in range(0, len(shingles), 512):
+        least = np.minimum(least, (shingles[at:at + 512, None] * _FACTORS).min(axis=0))
     return ((least * _MIX) >> np.uint64(48)).astype("<u2")
 
 
@@ -218,7 +218,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         shingle = Shingler()
         for part in parts:
             rows = [shingle(t) for t in part["text"]]
-            yield pd.DataFrame({"key": [k for k, _ in rows], "shingles": [s.tobytes() for _, s in rows]})
+            yield pd.DataFrame({"key": [k for k, _ in rows], "shingles": [np.unique(s).tobytes() for _, s in rows]})
 
     sets = (
         docs.join(small_side(members.select("text_hash").distinct(), 2_000_000), "text_hash", "left_semi")
