@@ -19,6 +19,7 @@ def yearly_rate(material: Column, year: Column, install_year: Column, diameter:
         F.create_map(*[x for k, v in MATERIAL_FRAGILITY.items() for x in (F.lit(k), F.lit(v))]),
         material,
     )
-    age = F.greatest((year - install_year).cast("double"), F.lit(0.0))
+    years = (year - install_year).cast("double")
+    age = F.when(years.isNotNull(), F.greatest(years, F.lit(0.0)))  # greatest alone would skip the null
     g = F.when(diameter < 80, F.lit(1.6)).when(diameter >= 300, F.lit(0.6)).otherwise(F.lit(1.0))
     return F.lit(base_rate) * kappa * (F.lit(0.3) + F.pow(age / F.lit(50.0), F.lit(1.5))) * g * (length_m / F.lit(1000.0))

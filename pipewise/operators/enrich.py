@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pipewise.config import REFERENCE_YEAR, ConsequenceWeights, CostParams, GradeConfig
+from pipewise.config import HORIZONS, REFERENCE_YEAR, ConsequenceWeights, CostParams, GradeConfig
 from pipewise.functions import risk as R
 from pipewise.operators.grading import with_grades
 from pipewise.session import materialize
@@ -90,7 +90,8 @@ def enriched_segments(segments: DataFrame, failures: DataFrame, subscribers: Dat
     ).drop("n_failures")
     if checkpoint:
         base = materialize(base)
-    graded = with_grades(base, grades)
+    scored = [h for h in HORIZONS if scores is not None and f"score_h{h}" in scores.columns]
+    graded = with_grades(base, grades, scored=scored)
     return graded.select(
         *[c for c in ENRICHED_COLUMNS if c not in ("population_served", "renewal_cost")],
         F.coalesce(F.col("n_subscribers"), F.lit(0)).cast("long").alias("population_served"),

@@ -41,7 +41,7 @@ def point_in_time_features(segments: DataFrame, failures: DataFrame, obs_years:
         (F.col("obs_year") - F.col("install_year")).cast("int").alias("age"),
         "diameter_mm",
         F.coalesce(F.col("past_failures"), F.lit(0)).cast("long").alias("past_failures"),
-        (F.coalesce(F.col("past_failures"), F.lit(0)) / F.greatest(km, F.lit(0.01))).alias("past_rate"),
+        (F.coalesce(F.col("past_failures"), F.lit(0)) / F.when(km.isNotNull(), F.greatest(km, F.lit(0.01)))).alias("past_rate"),
         "length_m", "material",
     )
 

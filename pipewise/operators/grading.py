@@ -45,13 +45,16 @@ def grade_from_edges(risk: Column, edges: list[Column]) -> Column:
 
 
 def with_grades(df: DataFrame, cfg: GradeConfig = GradeConfig(), horizons=HORIZONS,
-                typology_col: str = "typology") -> DataFrame:
+                typology_col: str = "typology", scored: list[int] | None = None) -> DataFrame:
     """Add ``grade_h1``, ``grade_h3``, ``grade_h5`` (null where the score column is absent).
 
+    ``scored`` names the horizons that the score source covers, where ``df``
+    already has null columns for the others.
+
     Edges come from every segment of ``df``'s networks; the edge table has one
     row per network and is broadcast back.
     """
-    present = [h for h in horizons if f"score_h{h}" in df.columns]
+    present = [h for h in horizons if f"score_h{h}" in df.columns and (scored is None or h in scored)]
     out = df
     if present:
         edges = grade_edges(df, present, cfg)

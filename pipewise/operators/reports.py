@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from pipewise.config import REFERENCE_YEAR
 from pipewise.functions import risk as R
+from pipewise.operators.ordering import EXACT
 
 KEY = ["network_id", "segment_id"]
 NET = ["network_id"]
@@ -30,9 +31,9 @@ def scope_kpis(scoped: DataFrame, groups: DataFrame, by: list[str] = NET) -> Dat
     the rest to one decimal).  An empty scope gives zeros.
     """
     agg = scoped.groupBy(*by).agg(
-        F.sum("length_m").alias("__len"),
+        F.sum(F.col("length_m").cast(EXACT)).alias("__len"),
         F.count(F.lit(1)).alias("n_segments"),
-        F.sum(F.when(F.col("grade_h3") == 5, F.col("length_m"))).alias("__len5"),
+        F.sum(F.when(F.col("grade_h3") == 5, F.col("length_m").cast(EXACT))).alias("__len5"),
         F.avg(F.lit(REFERENCE_YEAR) - F.col("install_year")).alias("__age"),
         F.sum(R.expected_failures(F.col("score_h3"))).alias("__mu"),
         F.sum("renewal_cost").alias("__cost"),
@@ -40,9 +41,9 @@ def scope_kpis(scoped: DataFrame, groups: DataFrame, by: list[str] = NET) -> Dat
     out = groups.select(*by).join(agg, by, "left")
     return out.select(
         *by,
-        F.bround(_zero("__len") / 1000.0, 1).cast("double").alias("km"),
+        F.bround(_zero("__len") / 1000, 1).cast("double").alias("km"),
         _zero("n_segments").cast("long").alias("n_segments"),
-        F.bround(_zero("__len5") / 1000.0, 1).cast("double").alias("km_grade5"),
+        F.bround(_zero("__len5") / 1000, 1).cast("double").alias("km_grade5"),
         F.bround(_zero("__age"), 1).cast("double").alias("mean_age"),
         F.bround(_zero("__mu"), 1).cast("double").alias("expected_failures_h3"),
         F.bround(_zero("__cost"), 0).cast("double").alias("total_cost"),
@@ -91,9 +92,9 @@ def failures_by_material(scoped: DataFrame, failures: DataFrame, by: list[str] =
 def length_by_material(scoped: DataFrame, by: list[str] = NET) -> DataFrame:
     """Km per material (2 decimals, half even), ranked by the unrounded km."""
     mats = scoped.filter(F.col("material").isNotNull()).groupBy(*by, "material").agg(
-        F.sum("length_m").alias("__len")
+        F.sum(F.col("length_m").cast(EXACT)).alias("__len")
     )
-    km = F.coalesce(F.col("__len"), F.lit(0.0)) / 1000.0
+    km = _zero("__len") / 1000
     return mats.select(
         *by, "material",
         F.bround(km, 2).cast("double").alias("km"),

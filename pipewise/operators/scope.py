@@ -102,13 +102,12 @@ def scope_filter(enriched: DataFrame, networks: DataFrame, scope: Scope = Scope(
 
 
 def request_scopes(enriched: DataFrame, requests: DataFrame, networks: DataFrame,
-                   ignore_grades: bool = False, broadcast_max_rows: int = 200_000) -> DataFrame:
+                   ignore_grades: bool = False) -> DataFrame:
     """Scoped enriched rows of many requests at once, tagged with ``request_id``.
 
     ``requests`` holds validated requests (network_id, grades, material,
-    max_install_year, bbox).  The request side is broadcast only when its row
-    count is below ``broadcast_max_rows``; above that the join shuffles and
-    adaptive execution splits skewed networks.
+    max_install_year, bbox).  Adaptive execution picks the join by the size of the
+    request side and splits skewed networks.
     """
     req = requests.join(F.broadcast(networks.select("network_id", "center_lat", "center_lon")), "network_id")
     kept = F.filter(F.coalesce(F.col("grades"), F.array()), lambda g: (g >= 1) & (g <= 5))
@@ -127,9 +126,7 @@ def request_scopes(enriched: DataFrame, requests: DataFrame, networks: DataFrame
             )
         ],
     )
-    n_req = req.count()
-    side = F.broadcast(req) if n_req <= broadcast_max_rows else req
-    joined = enriched.join(side, "network_id")
+    joined = enriched.join(req, "network_id")
     grade_ok = (F.size("__grades") == 0) | F.coalesce(F.array_contains("__grades", F.col("grade_h3")), F.lit(False))
     if ignore_grades or "grade_h3" not in enriched.columns:
         grade_ok = F.lit(True)

@@ -241,15 +241,6 @@ def rolling_backtest(spark: SparkSession, root: str) -> DataFrame:
     return backtest_of(Workspace(spark, root))
 
 
-def network_model_run(spark: SparkSession, root: str, network: str | None = None) -> DataFrame:
-    """Scores of every network (or one), each from its own encoder, model and calibrator."""
-    ws = Workspace(spark, root)
-    if network is not None:
-        ws = _one_network(ws, network)
-    model = fit_model(ws, [TRAIN_YEAR])
-    return scores_wide(score_horizons(model, ws, TRAIN_YEAR, SCORE_YEAR))
-
-
 def _one_network(ws: Workspace, network: str) -> Workspace:
     if ws.networks.filter(F.col("network_id") == network).limit(1).count() == 0:
         raise ValueError(f"unknown network: {network!r}")

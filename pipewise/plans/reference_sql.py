@@ -17,7 +17,7 @@ conformed AS (
     CASE WHEN isnan(length_m) THEN NULL ELSE length_m END AS length_m,
     install_year, x1, y1, x2, y2
   FROM (SELECT DISTINCT network_id, segment_id, material_family, material, diameter_mm, length_m,
-               install_year, x1, y1, x2, y2 FROM pipe_segments)
+               install_year, x1, y1, x2, y2, survey_note FROM pipe_segments)
   QUALIFY count(*) OVER (PARTITION BY network_id, segment_id) = 1
 ),
 subs AS (
@@ -106,7 +106,7 @@ SEGMENTS_QUARANTINE = """
 WITH versions AS (
   SELECT network_id, segment_id, count(*) AS n_versions
   FROM (SELECT DISTINCT network_id, segment_id, material_family, material, diameter_mm, length_m,
-               install_year, x1, y1, x2, y2 FROM pipe_segments)
+               install_year, x1, y1, x2, y2, survey_note FROM pipe_segments)
   GROUP BY network_id, segment_id
 ),
 counted AS (
@@ -213,7 +213,7 @@ PARAMETRIC_HAZARD = PLAIN + """
 SELECT network_id, segment_id, year::INT AS year,
   0.08e0 * CASE material WHEN 'Fonte grise' THEN 3.0e0 WHEN 'Fonte ductile' THEN 0.8e0 WHEN 'PVC collé' THEN 2.2e0
     WHEN 'PVC' THEN 0.9e0 WHEN 'PEHD' THEN 0.5e0 WHEN 'Acier' THEN 1.6e0 WHEN 'Amiante-ciment' THEN 2.5e0 END
-  * (0.3e0 + pow(greatest((year - install_year)::DOUBLE, 0.0e0) / 50.0e0, 1.5e0))
+  * (0.3e0 + pow(CASE WHEN install_year IS NOT NULL THEN greatest((year - install_year)::DOUBLE, 0.0e0) END / 50.0e0, 1.5e0))
   * CASE WHEN diameter_mm < 80 THEN 1.6e0 WHEN diameter_mm >= 300 THEN 0.6e0 ELSE 1.0e0 END
   * (length_m / 1000.0e0) AS rate
 FROM conformed, range(2005, 2025) t(year)"""
@@ -265,9 +265,9 @@ FROM scoped s JOIN networks n ON n.network_id = s.network_id WHERE x1 IS NOT NUL
 
 SCOPE_KPIS = ENRICHED + f"""
 SELECT g.network_id,
-  round_even(coalesce(sum(length_m), 0) / 1000.0e0, 1) AS km,
+  round_even(coalesce(sum(length_m::DECIMAL(28,10)), 0)::DOUBLE / 1000.0e0, 1) AS km,
   count(s.segment_id)::BIGINT AS n_segments,
-  round_even(coalesce(sum(CASE WHEN grade_h3 = 5 THEN length_m END), 0) / 1000.0e0, 1) AS km_grade5,
+  round_even(coalesce(sum(CASE WHEN grade_h3 = 5 THEN length_m::DECIMAL(28,10) END), 0)::DOUBLE / 1000.0e0, 1) AS km_grade5,
   round_even(coalesce(avg(2024 - install_year), 0), 1) AS mean_age,
   round_even(coalesce(sum({mu('score_h3')}), 0), 1) AS expected_failures_h3,
   round_even(coalesce(sum(renewal_cost), 0), 0) AS total_cost
@@ -293,7 +293,7 @@ FROM (SELECT s.network_id, s.material, sum(f.n)::BIGINT AS n_failures FROM scope
 LENGTH_BY_MATERIAL = ENRICHED + """
 SELECT network_id, material, round_even(km, 2) AS km,
   row_number() OVER (PARTITION BY network_id ORDER BY km DESC, material COLLATE "C")::INT AS position
-FROM (SELECT network_id, material, coalesce(sum(length_m), 0) / 1000.0e0 AS km FROM scoped
+FROM (SELECT network_id, material, coalesce(sum(length_m::DECIMAL(28,10)), 0)::DOUBLE / 1000.0e0 AS km FROM scoped
       WHERE material IS NOT NULL GROUP BY ALL)"""
 
 INSTALLS_BY_DECADE = ENRICHED + """
@@ -378,7 +378,7 @@ fmat AS (
 lmat AS (
   SELECT network_id, material, round_even(km, 2) AS km,
     row_number() OVER (PARTITION BY network_id ORDER BY km DESC, material COLLATE "C") AS p
-  FROM (SELECT network_id, material, coalesce(sum(length_m), 0) / 1000.0e0 AS km FROM scoped
+  FROM (SELECT network_id, material, coalesce(sum(length_m::DECIMAL(28,10)), 0)::DOUBLE / 1000.0e0 AS km FROM scoped
         WHERE material IS NOT NULL GROUP BY ALL)),
 dec AS (
   SELECT network_id, decade, n, row_number() OVER (PARTITION BY network_id ORDER BY decade) AS p
@@ -493,7 +493,7 @@ SELECT network_id, pick_order, segment_id, cost, delta_mu FROM picks"""
 RENEWAL_SCENARIO = "WITH RECURSIVE " + RENEWAL_RANKING_BASE[len("WITH "):] + WALK + """
 SELECT g.network_id, 3 AS horizon, 2000000.0e0 AS budget,
   round_even(coalesce(sum(cost), 0), 0) AS total_cost, count(p.segment_id)::BIGINT AS n_selected,
-  round_even(coalesce(sum(length_m), 0) / 1000.0e0, 2) AS km,
+  round_even(coalesce(sum(length_m::DECIMAL(28,10)), 0)::DOUBLE / 1000.0e0, 2) AS km,
   round_even(coalesce(sum(delta_mu), 0), 2) AS failures_avoided,
   round_even(1.96e0 * sqrt(coalesce(sum(delta_mu), 0)), 2) AS half_width,
   coalesce(list(p.segment_id ORDER BY pick_order) FILTER (WHERE p.segment_id IS NOT NULL), []) AS segment_ids
@@ -516,7 +516,7 @@ SELECT request_id, len(reasons) = 0 AS is_valid, reasons FROM (
 POINT_IN_TIME_FEATURES = PLAIN + """
 SELECT c.network_id, c.segment_id, 2018 AS obs_year, (2018 - install_year)::INT AS age, diameter_mm,
   coalesce(f.n, 0)::BIGINT AS past_failures,
-  coalesce(f.n, 0) / greatest(length_m / 1000.0e0, 0.01e0) AS past_rate
+  CASE WHEN length_m IS NOT NULL THEN coalesce(f.n, 0) / greatest(length_m / 1000.0e0, 0.01e0) END AS past_rate
 FROM conformed c LEFT JOIN (SELECT network_id, segment_id, count(*) AS n FROM failures WHERE event_year < 2018
                             GROUP BY ALL) f ON f.network_id = c.network_id AND f.segment_id = c.segment_id"""
 
@@ -595,9 +595,9 @@ req_scoped AS (
 
 SCOPE_REPORT_BATCH = ENRICHED + REQUEST_SCOPES + f"""
 SELECT v.request_id, v.network_id,
-  round_even(coalesce(sum(length_m), 0) / 1000.0e0, 1) AS km,
+  round_even(coalesce(sum(length_m::DECIMAL(28,10)), 0)::DOUBLE / 1000.0e0, 1) AS km,
   count(s.segment_id)::BIGINT AS n_segments,
-  round_even(coalesce(sum(CASE WHEN grade_h3 = 5 THEN length_m END), 0) / 1000.0e0, 1) AS km_grade5,
+  round_even(coalesce(sum(CASE WHEN grade_h3 = 5 THEN length_m::DECIMAL(28,10) END), 0)::DOUBLE / 1000.0e0, 1) AS km_grade5,
   round_even(coalesce(avg(2024 - install_year), 0), 1) AS mean_age,
   round_even(coalesce(sum({mu('score_h3')}), 0), 1) AS expected_failures_h3,
   round_even(coalesce(sum(renewal_cost), 0), 0) AS total_cost

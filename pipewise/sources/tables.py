@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,13 +58,12 @@ def conform_segments(raw: DataFrame, with_quarantine: bool = False):
     if missing:
         raise ValueError(f"pipe inventory lacks required columns: {', '.join(missing)}")
     values = [c for c in schemas.SEGMENT_COLUMNS if c not in KEY]
-    projected = raw.select(
-        *KEY,
-        *[F.col(c) if c in raw.columns else F.lit(None).alias(c) for c in values],
-    )
     # One aggregation per id: the smallest and largest version agree exactly
-    # when all rows of the id are repeats of one another.
-    row = F.struct(*[F.col(c) for c in values])
+    # when all rows of the id are repeats of one another.  Columns that are not
+    # published, such as notes, count as well.
+    others = [c for c in raw.columns if c not in KEY and c not in values]
+    projected = raw.select(*KEY, *[F.col(c) if c in raw.columns else F.lit(None).alias(c) for c in values], *others)
+    row = F.struct(*[F.col(c) for c in [*values, *others]])
     versions = projected.groupBy(*KEY).agg(
         F.min(row).alias("lo"), F.max(row).alias("hi"), F.count(F.lit(1)).alias("n_rows")
     )
@@ -145,11 +145,14 @@ class Inputs:
         return read_table(self.spark, self.root, name, schema)
 
     def has(self, name: str) -> bool:
+        """Whether the folder holds the table; a table that cannot be read is an error."""
         try:
             self.raw(name).schema
             return True
-        except Exception:
-            return False
+        except AnalysisException as error:
+            if error.getCondition() == "PATH_NOT_FOUND":
+                return False
+            raise
 
     @cached_property
     def segments(self) -> DataFrame:
@@ -173,6 +176,13 @@ class Inputs:
             return None
         return self.raw("risk_scores")
 
+    def require_scores(self, horizons: list[int]) -> None:
+        """Raise an error if the score source lacks the column of a horizon."""
+        present = self.scores.columns if self.scores is not None else []
+        missing = [f"score_h{h}" for h in horizons if f"score_h{h}" not in present]
+        if missing:
+            raise ValueError(f"the scores lack the columns: {', '.join(missing)}")
+
     @cached_property
     def networks(self) -> DataFrame:
         return network_catalog(read_networks(self.spark, self.root))
