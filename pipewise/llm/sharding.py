@@ -33,11 +33,14 @@ def propagate(pieces: DataFrame, quotas: list[int], rounds: int = 12) -> DataFra
 
     Members move from a piece to the group's largest piece that has room.  Where
     more want to move to a shard than fit, buckets of groups are admitted in
-    order and the last one in part.  It ends when nobody can move.
+    order and the last one in part.  It ends when no shard's load changes.
     """
-    shards = len(quotas)
+    shards, before = len(quotas), None
     for _ in range(rounds):
         load = {r["shard"]: r["c"] for r in pieces.groupBy("shard").agg(F.sum("c").alias("c")).collect()}
+        if load == before:
+            break
+        before = load
         room = [q - load.get(s, 0) for s, q in enumerate(quotas)]
         open_ = pieces.filter(_by_shard(room) > 0)
         best = open_.groupBy("g").agg(F.max(F.struct("c", F.xxhash64("g", "shard").alias("tie"), "shard")).alias("b"))
