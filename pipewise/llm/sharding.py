@@ -28,7 +28,7 @@ def _by_shard(values: list[int]) -> Column:
     return F.element_at(F.array(*[F.lit(v).cast("long") for v in values]), F.col("shard") + 1)
 
 
-def propagate(pieces: DataFrame, quotas: list[int], rounds: int = 12) -> DataFrame:
+def propagate(pieces: DataFrame, quotas: list[int], rounds: int = 16) -> DataFrame:
     """Concentrate groups: ``pieces`` has ``g``, ``shard`` and the count ``c`` of members there.
 
     Members move from a piece to the group's largest piece that has room.  Where
@@ -54,19 +54,20 @@ def propagate(pieces: DataFrame, quotas: list[int], rounds: int = 12) -> DataFra
         inflow = wishes.filter("to IS NOT NULL").groupBy("to", "bucket").agg(F.sum("c").alias("c")).collect()
         if not inflow:
             break
-        share = [[0.0] * BUCKETS for _ in range(shards)]
+        taken = [[0] * BUCKETS for _ in range(shards)]
         left = list(room)
         for row in sorted(inflow, key=lambda r: (r["to"], r["bucket"])):
-            taken = min(row["c"], left[row["to"]])
-            share[row["to"]][row["bucket"]] = taken / row["c"]
-            left[row["to"]] -= taken
-        table = F.array(*[F.lit(x) for row in share for x in row])
-        fits = F.element_at(table, F.coalesce("to", F.lit(0)) * BUCKETS + F.col("bucket") + 1)
-        moved = F.when(F.col("to").isNull(), 0).otherwise(F.floor(F.col("c") * fits)).cast("long")
+            taken[row["to"]][row["bucket"]] = min(row["c"], left[row["to"]])
+            left[row["to"]] -= taken[row["to"]][row["bucket"]]
+        table = F.expr(f"array({', '.join(f'{x}L' for row in taken for x in row)})")
+        fits = F.element_at(table, F.col("to") * BUCKETS + F.col("bucket") + 1)
+        earlier = F.sum("c").over(Window.partitionBy("to", "bucket").orderBy("g", "shard")) - F.col("c")
+        movers = wishes.filter("to IS NOT NULL").withColumn("m", F.greatest(F.lit(0), F.least(F.col("c"), fits - earlier)))
+        settled = wishes.filter("to IS NULL").withColumn("m", F.lit(0).cast("long"))
         parts = F.array(F.struct("shard", (F.col("c") - F.col("m")).alias("c")),
                         F.struct(F.coalesce("to", "shard").alias("shard"), F.col("m").alias("c")))
         pieces = materialize(
-            wishes.withColumn("m", moved).select("g", F.explode(parts).alias("p")).filter("p.c > 0")
+            movers.unionByName(settled).select("g", F.explode(parts).alias("p")).filter("p.c > 0")
             .groupBy("g", F.col("p.shard").alias("shard")).agg(F.sum("p.c").alias("c"))
         )
     return pieces
