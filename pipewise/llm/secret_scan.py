@@ -1,10 +1,11 @@
 """Secrets in texts, also inside nested encodings.
 
-Each text starts a worklist.  A layer is scanned for secrets, then its
-percent-encoded, Unicode-escaped, base64 and compressed parts are unwrapped
-and join the worklist, until nothing new appears.  A layer seen before is not
-unwrapped again, which ends cycles.  What is found in a layer is reported at
-the characters of the original text that encode it.
+Each text starts a worklist.  A layer is scanned for secrets, then unwrapped:
+the layer with all its percent, backslash and HTML escapes decoded in place, and
+its base64 and compressed parts, join the worklist, until nothing new appears.
+A layer seen before at the same place is not unwrapped again, which ends cycles.
+What is found in a layer is reported at the characters of the original text that
+encode it.
 """
 
 from __future__ import annotations
@@ -16,9 +17,10 @@ import html
 import lzma
 import re
 import zlib
+from bisect import bisect_right
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from urllib.parse import unquote_to_bytes
+from html.entities import html5
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,10 +34,9 @@ ASSIGN = re.compile(
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{32,}")
 
-PERCENT = re.compile(r"[^\s%]*(?:%[0-9A-Fa-f]{2}[^\s%]*)+")
-ESCAPED = re.compile(r"[^\s\\&]*(?:(?:\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2}|&#[0-9]{1,7};|&#[xX][0-9A-Fa-f]{1,6};)[^\s\\&]*)+")
-ONE_PERCENT = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
-ONE_ESCAPE = re.compile(r"(?:\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2})+|&#[0-9]{1,7};|&#[xX][0-9A-Fa-f]{1,6};")
+ESCAPES = re.compile(
+    r"""(?:%[0-9A-Fa-f]{2})+|(?:\\x[0-9A-Fa-f]{2})+|(?:\\u[0-9A-Fa-f]{4})+|\\["'/\\]"""
+    r"|&#[0-9]{1,7};|&#[xX][0-9A-Fa-f]{1,6};|&[A-Za-z][A-Za-z0-9]{1,31};")
 BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}={0,2}")
 UNREADABLE = re.compile(r"[\x00-\x08\x0E-\x1F\x7F]")
 
@@ -66,38 +67,43 @@ class Layer:
     where: Callable[[int, int], tuple[int, int]]
 
 
-def _pieces(part: str, one: re.Pattern, decode: Callable[[str], str]) -> tuple[str, Callable]:
-    """Decode the escapes of ``part``; positions outside them map one to one."""
-    out, marks, at, size = [], [], 0, 0  # marks: decoded start, decoded end, encoded start, encoded end
-    for m in one.finditer(part):
-        out += [part[at:m.start()], plain := decode(m[0])]
-        size += m.start() - at
-        marks.append((size, size + len(plain), *m.span()))
-        at, size = m.end(), size + len(plain)
-    out.append(part[at:])
-
-    def back(start: int, end: int) -> tuple[int, int]:
-        first, last, shift = None, None, 0
-        for a, b, c, d in marks:
-            if first is None and start < b:
-                first = c if start >= a else start + shift
-            if last is None and end <= b:
-                last = d if end > a else end + shift
-            shift = d - b
-        return first if first is not None else start + shift, last if last is not None else end + shift
-
-    return "".join(out), back
+def _plain(run: str) -> tuple[str, int]:
+    """Decoded characters of a run of like escapes, and the length of one escape.
 
+    Bytes become one character each: all that is searched for is ASCII, which no
+    part of a longer UTF-8 character can be taken for.
+    """
+    if run[0] == "&":
+        plain = html.unescape(run) if run[1] == "#" else html5.get(run[1:])
+        return (run, 1) if plain is None else (plain[:1], len(run))
+    if run[0] == "%":
+        return bytes.fromhex(run.replace("%", "")).decode("latin-1"), 3
+    if run[1] == "x":
+        return bytes.fromhex(run.replace("\\x", "")).decode("latin-1"), 4
+    if run[1] == "u":
+        return "".join(chr(int(unit, 16)) for unit in run.split("\\u")[1:]), 6
+    return run[1], 2
+
+
+def _unescaped(text: str) -> tuple[str, Callable]:
+    """``text`` with all escapes decoded in place, and the map of spans back to it."""
+    out, at, size = [], 0, 0
+    plain_at, coded_at, width = [0], [0], [1]  # pieces: decoded start, encoded start, encoded length of a character
+    for m in ESCAPES.finditer(text):
+        plain, each = _plain(m[0])
+        out += [text[at:m.start()], plain]
+        size += m.start() - at
+        plain_at += [size, size := size + len(plain)]
+        coded_at += [m.start(), at := m.end()]
+        width += [each, 1]
+    out.append(text[at:])
 
-def _percent(run: str) -> str:
-    return unquote_to_bytes(run).decode("utf-8", "replace")
-
+    def place(i: int) -> tuple[int, int]:
+        k = bisect_right(plain_at, i) - 1
+        start = coded_at[k] + (i - plain_at[k]) * width[k]
+        return start, start + width[k]
 
-def _escape(run: str) -> str:
-    if run[0] == "&":
-        return html.unescape(run)
-    units = re.findall(r"\\(?:u([0-9A-Fa-f]{4})|x([0-9A-Fa-f]{2}))", run)
-    return b"".join(int(u or x, 16).to_bytes(2, "little") for u, x in units).decode("utf-16-le", "replace")
+    return "".join(out), lambda s, e: (place(s)[0], place(e - 1)[1])
 
 
 def _inflate(raw: bytes, most: int) -> bytes | None:
@@ -116,12 +122,8 @@ def _inflate(raw: bytes, most: int) -> bytes | None:
 
 def _unwrapped(text: str, most: int) -> Iterator[tuple[int, int, str | None, Callable]]:
     """Encoded parts of ``text``: their span, decoded text (null: too large) and the map back to the part."""
-    if "%" in text:
-        for m in PERCENT.finditer(text):
-            yield (*m.span(), *_pieces(m[0], ONE_PERCENT, _percent))
-    if "\\" in text or "&#" in text:
-        for m in ESCAPED.finditer(text):
-            yield (*m.span(), *_pieces(m[0], ONE_ESCAPE, _escape))
+    if ESCAPES.search(text):
+        yield (0, len(text), *_unescaped(text))
     for m in BASE64.finditer(text):
         body = m[0].rstrip("=").replace("-", "+").replace("_", "/")
         if len(body) % 4 == 1:
@@ -155,7 +157,7 @@ def find(text: str | None, most: int = 1 << 26) -> tuple[list[Span], list[Span]]
     """
     text = text or ""
     plain = scan(text)
-    found, seen = set(plain), {text}
+    found, seen = set(plain), {(text, 0, len(text))}
     work = [Layer(text, lambda s, e: (s, e))]
     while work:
         layer = work.pop()
@@ -163,14 +165,16 @@ def find(text: str | None, most: int = 1 << 26) -> tuple[list[Span], list[Span]]
             if decoded is None:
                 found.add(("opaque", *layer.where(start, end)))
                 continue
-            if decoded in seen:
+            if not decoded:
                 continue
-            seen.add(decoded)
 
             def where(s, e, up=layer.where, at=start, back=back):
                 a, b = back(s, e)
                 return up(at + a, at + b)
 
+            if (layer_key := (decoded, *where(0, len(decoded)))) in seen:
+                continue
+            seen.add(layer_key)
             found.update((kind, *where(s, e)) for kind, s, e in scan(decoded))
             work.append(Layer(decoded, where))
     return plain, sorted(found, key=_order)

@@ -43,6 +43,24 @@ def test_secrets_in_nested_layers_map_to_their_place():
     assert found == [quote(KEY, safe=""), inner]
 
 
+@pytest.mark.parametrize("text, secret", [
+    ("my password%3D hunter2222, ok", "password%3D hunter2222"),
+    (r"a token\u003d abcdefgh1 b", r"token\u003d abcdefgh1"),
+    ("{&#34;password&#34;: &#34;hunter2222&#34;}", "password&#34;: &#34;hunter2222"),
+    ("{&quot;password&quot;: &quot;hunter2222&quot;}", "password&quot;: &quot;hunter2222"),
+    (r'"{\"password\": \"hunter2222\"}"', r'password\": \"hunter2222'),
+    ("?a=1&token;%3Dabcdefgh1&secret%3D abcdefgh1", "secret%3D abcdefgh1"),
+    ("é%20%74%6Fken%253D abcdefgh1%20é", "%74%6Fken%253D abcdefgh1"),
+])
+def test_escaped_assignments_with_blanks_are_found_at_their_place(text, secret):
+    assert [text[s:e] for _, s, e in secret_scan.find(text)[1]] == [secret]
+
+
+def test_each_copy_of_an_encoded_secret_is_found():
+    coded = base64.b64encode(f"my {KEY}".encode()).decode()
+    assert len(secret_scan.find(f"{coded} and {coded}")[1]) == 2
+
+
 def test_secret_scan_ends_on_layers_that_repeat():
     text = "%2525252541" * 3 + " " + base64.b64encode(b"plain words only, nothing else").decode()
     assert secret_scan.find(text) == ([], []) and secret_scan.find(None) == ([], [])
