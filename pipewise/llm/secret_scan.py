@@ -1,8 +1,8 @@
 """Secrets in texts, also inside nested encodings.
 
-Each text starts a worklist.  A layer is scanned for secrets, then unwrapped:
+Each text is the first layer.  A layer is scanned for secrets, then unwrapped:
 the layer with all its percent, backslash and HTML escapes decoded in place, and
-its base64 and compressed parts, join the worklist, until nothing new appears.
+its base64 and compressed parts, are scanned in turn, until nothing new appears.
 A layer seen before at the same place is not unwrapped again, which ends cycles.
 What is found in a layer is reported at the characters of the original text that
 encode it.
@@ -11,16 +11,16 @@ encode it.
 from __future__ import annotations
 
 import base64
-import binascii
 import bz2
 import html
 import lzma
 import re
 import zlib
 from bisect import bisect_right
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Generator, Iterator
 from dataclasses import dataclass
 from html.entities import html5
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -37,8 +37,15 @@ HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{32,}")
 ESCAPES = re.compile(
     r"""(?:%[0-9A-Fa-f]{2})+|(?:\\x[0-9A-Fa-f]{2})+|(?:\\u[0-9A-Fa-f]{4})+|\\["'/\\]"""
     r"|&#[0-9]{1,7};|&#[xX][0-9A-Fa-f]{1,6};|&[A-Za-z][A-Za-z0-9]{1,31};")
-BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}={0,2}")
-UNREADABLE = re.compile(r"[\x00-\x08\x0E-\x1F\x7F]")
+# Base64 may be wrapped; a line break can also be written as \n, as in JSON.
+BREAK = r"[ \t]*(?:\r\n?|\n|(?:\\r)?\\n)[ \t]*"
+BASE64 = re.compile(rf"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{{16,}}(?:{BREAK}[A-Za-z0-9+/_-]{{16,}})*(?:{BREAK}[A-Za-z0-9+/_-]+)?={{0,2}}")
+BREAKS = re.compile(BREAK)
+ENCODED = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-=%\\&#; \t\r\n"
+OVERLAP = 1 << 16
+STREAMS = ((b"\x1f\x8b", lambda: zlib.decompressobj(31)), (b"\x78", zlib.decompressobj), (b"BZh", bz2.BZ2Decompressor),
+           (b"\xfd7zXZ", lambda: lzma.LZMADecompressor(memlimit=1 << 28)))
+MAGIC = tuple(magic for magic, _ in STREAMS)
 
 Span = tuple[str, int, int]
 
@@ -106,77 +113,124 @@ def _unescaped(text: str) -> tuple[str, Callable]:
     return "".join(out), lambda s, e: (place(s)[0], place(e - 1)[1])
 
 
-def _inflate(raw: bytes, most: int) -> bytes | None:
-    """The content of a gzip, zlib, bzip2 or xz stream, ``raw`` if it is none; null if over ``most`` bytes."""
-    for magic, make in ((b"\x1f\x8b", lambda: zlib.decompressobj(31)), (b"\x78", zlib.decompressobj),
-                        (b"BZh", bz2.BZ2Decompressor), (b"\xfd7zXZ", lambda: lzma.LZMADecompressor(memlimit=1 << 28))):
-        if raw.startswith(magic):
-            try:
-                stream = make()
-                plain = stream.decompress(raw, most)
-                return plain if stream.eof else None if len(plain) >= most else raw
-            except (zlib.error, OSError, EOFError, lzma.LZMAError, ValueError):
-                return raw
-    return raw
+def _inflated(raw: bytes, most: int) -> Generator[bytes, None, int]:
+    """Content of all gzip, zlib, bzip2 and xz members at the start of ``raw``, at most ``most`` bytes at a time.
+
+    A damaged or cut stream gives what can be read of it.  Returns how many
+    bytes follow the members.
+    """
+    after = 0
+    while make := next((make for magic, make in STREAMS if raw.startswith(magic)), None):
+        stream, rest = make(), raw
+        try:
+            while not stream.eof:
+                plain = stream.decompress(rest, most)
+                rest = getattr(stream, "unconsumed_tail", b"")
+                if plain:
+                    yield plain
+                elif not rest and not stream.eof:
+                    return after
+        except (zlib.error, OSError, EOFError, lzma.LZMAError, ValueError):
+            return after
+        after = len(stream.unused_data)
+        raw = stream.unused_data.lstrip(b"\0")
+    return after
+
+
+def _length(raw: bytes) -> int:
+    """Bytes of ``raw`` that its compressed members take."""
+    parts = _inflated(raw, 1 << 20)
+    while True:
+        try:
+            next(parts)
+        except StopIteration as end:
+            return len(raw) - end.value
+
+
+def _blocks(parts: Iterator[bytes], most: int) -> Iterator[str | None]:
+    """The parts as texts of about ``most`` characters that overlap; null after an encoded part too long for that.
+
+    A block's last encoded part is repeated whole in the next block.
+    """
+    held, fresh = "", False
+    for part in parts:
+        held, fresh = held + part.decode("latin-1"), True
+        if len(held) >= most:
+            yield held
+            whole = len(held.rstrip(ENCODED))
+            if whole < len(held) // 2:
+                yield None
+            held, fresh = held[max(len(held) // 2, min(whole, len(held) - OVERLAP)):], False
+    if fresh:
+        yield held
+
+
+def _base64(part: str, most: int) -> Iterator[tuple[int, int, str | None, Callable]]:
+    """Decoded texts of base64 lines, like ``_unwrapped``.
+
+    The encoding may begin at any of the lines, as a heading can look like one.
+    Beginnings a multiple of four characters apart share one decoding.
+    """
+    lines = BREAKS.split(part.rstrip("="))
+    body = "".join(lines).replace("-", "+").replace("_", "/")
+    at, begins = range(len(body)), [0]
+    if len(lines) > 1:
+        at = [i for a, b in zip([0, *[m.end() for m in BREAKS.finditer(part)]], lines) for i in range(a, a + len(b))]
+        begins = [0, *accumulate(map(len, lines[:-1]))]
+    for first in {b % 4: b for b in reversed(begins)}.values():
+        size = len(body) - first
+        size -= size % 4 == 1
+        raw = base64.b64decode(body[first:first + size] + "=" * (-size % 4))
+        chars = lambda s, e, first=first, size=size: (at[first + s * 4 // 3], at[first + min(size, -(-e * 4 // 3)) - 1] + 1)
+        yield 0, len(part), raw.decode("latin-1"), chars
+        for b in begins:
+            start = (b - first) * 3 // 4
+            if b < first or (b - first) % 4 or not raw.startswith(MAGIC, start):
+                continue
+            packed = raw[start:]
+            end = chars(start, start + _length(packed))[1] if len(lines) > 1 else len(part)
+            end += len(part[end:end + 2]) - len(part[end:end + 2].lstrip("="))
+            for block in _blocks(_inflated(packed, most), most):
+                yield at[b], end, block, lambda s, e, n=end - at[b]: (0, n)
 
 
 def _unwrapped(text: str, most: int) -> Iterator[tuple[int, int, str | None, Callable]]:
-    """Encoded parts of ``text``: their span, decoded text (null: too large) and the map back to the part."""
+    """Encoded parts of ``text``: their span, decoded text (null: not read in one piece) and the map back to the part."""
     if ESCAPES.search(text):
         yield (0, len(text), *_unescaped(text))
     for m in BASE64.finditer(text):
-        body = m[0].rstrip("=").replace("-", "+").replace("_", "/")
-        if len(body) % 4 == 1:
-            continue
-        try:
-            raw = base64.b64decode(body + "=" * (-len(body) % 4))
-        except (binascii.Error, ValueError):
-            continue
-        whole = lambda s, e, n=len(m[0]): (0, n)
-        plain = _inflate(raw, most)
-        if plain is None:
-            yield (*m.span(), None, whole)
-            continue
-        try:
-            decoded = plain.decode("utf-8")
-        except UnicodeDecodeError:
-            continue
-        if decoded and not UNREADABLE.search(decoded):
-            def back(s, e, t=decoded, n=len(body)):
-                a = len(t[:s].encode())
-                b = a + len(t[s:e].encode())
-                return a * 4 // 3, min(n, -(-b * 4 // 3))
-            yield (*m.span(), decoded, back if plain is raw else whole)
+        for start, end, decoded, back in _base64(m[0], most):
+            yield m.start() + start, m.start() + end, decoded, back
 
 
 def find(text: str | None, most: int = 1 << 26) -> tuple[list[Span], list[Span]]:
     """Plain secrets, and all secrets with those of every decoded layer.
 
-    A compressed layer of more than ``most`` bytes is not read into memory; its
-    place is reported as ``opaque`` for a person to look at.
+    A compressed layer of more than ``most`` bytes is read in overlapping blocks.
+    Only where an encoded part inside it fills half a block is the place also
+    reported as ``opaque``, for a person to look at.
     """
     text = text or ""
     plain = scan(text)
-    found, seen = set(plain), {(text, 0, len(text))}
-    work = [Layer(text, lambda s, e: (s, e))]
+    found, seen = set(plain), {(hash(text), 0, len(text))}  # hashes, so that blocks read need not be kept
+    work = [(Layer(text, lambda s, e: (s, e)), _unwrapped(text, most))]
     while work:
-        layer = work.pop()
-        for start, end, decoded, back in _unwrapped(layer.text, most):
-            if decoded is None:
-                found.add(("opaque", *layer.where(start, end)))
-                continue
-            if not decoded:
-                continue
+        layer, parts = work[-1]
+        start, end, decoded, back = next(parts, (0, 0, "", None))
+        if back is None:
+            work.pop()
+        elif decoded is None:
+            found.add(("opaque", *layer.where(start, end)))
+        elif decoded:
 
             def where(s, e, up=layer.where, at=start, back=back):
                 a, b = back(s, e)
                 return up(at + a, at + b)
 
-            if (layer_key := (decoded, *where(0, len(decoded)))) in seen:
-                continue
-            seen.add(layer_key)
-            found.update((kind, *where(s, e)) for kind, s, e in scan(decoded))
-            work.append(Layer(decoded, where))
+            if (key := (hash(decoded), *where(0, len(decoded)))) not in seen:
+                seen.add(key)
+                found.update((kind, *where(s, e)) for kind, s, e in scan(decoded))
+                work.append((Layer(decoded, where), _unwrapped(decoded, most)))
     return plain, sorted(found, key=_order)
 
 

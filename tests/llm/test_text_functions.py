@@ -61,6 +61,40 @@ def test_each_copy_of_an_encoded_secret_is_found():
     assert len(secret_scan.find(f"{coded} and {coded}")[1]) == 2
 
 
+def wrapped(raw, width, gap="\n"):
+    coded = base64.b64encode(raw).decode()
+    return gap.join(coded[i:i + width] for i in range(0, len(coded), width))
+
+
+NOISE = " ".join(f"{i * 7919 % 1009:x}" for i in range(300))  # hardly compressible words
+
+
+@pytest.mark.parametrize("gap", ["\n", "\r\n  ", r"\n"])
+@pytest.mark.parametrize("width", [64, 76])
+def test_wrapped_base64_is_read_as_one(width, gap):
+    packed = wrapped(gzip.compress(f"{NOISE} {KEY}".encode()), width, gap)
+    text = f"-----BEGIN CERTIFICATE-----{gap}{packed}{gap}so it ends"
+    assert [text[s:e] for _, s, e in secret_scan.find(text)[1]] == [packed]
+    plain = wrapped(b"x" * 41 + b" " + KEY.encode() + b" " * 30, width, gap)  # the secret crosses a line end
+    (_, s, e), = secret_scan.find(plain)[1]
+    assert s == 56 and gap in plain[s:e]
+
+
+@pytest.mark.parametrize("raw", [
+    b"\x01 " + KEY.encode(), b"caf\xe9 " + KEY.encode(), gzip.compress(b"\x00\xff " + KEY.encode()),
+    gzip.compress(b"first member") + gzip.compress(KEY.encode()), gzip.compress(KEY.encode() + NOISE.encode())[:-40],
+])
+def test_layers_with_odd_bytes_members_or_ends_are_scanned(raw):
+    assert [k for k, _, _ in secret_scan.find(base64.b64encode(raw).decode())[1]] == ["assign"]
+
+
+@pytest.mark.parametrize("before", [0, 199_990, 399_995, 900_000])
+def test_layers_larger_than_a_block_are_scanned_to_the_end(before):
+    inner = base64.b64encode(gzip.compress(KEY.encode())).decode()
+    coded = base64.b64encode(gzip.compress(b". " * (before // 2) + inner.encode() + b" ." * 100_000)).decode()
+    assert secret_scan.find(coded, most=200_000)[1] == [("assign", 0, len(coded))]
+
+
 def test_secret_scan_ends_on_layers_that_repeat():
     text = "%2525252541" * 3 + " " + base64.b64encode(b"plain words only, nothing else").decode()
     assert secret_scan.find(text) == ([], []) and secret_scan.find(None) == ([], [])
