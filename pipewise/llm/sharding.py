@@ -1,76 +1,56 @@
-"""Even shards that keep linked documents together, by balanced label propagation.
+"""Even shards that keep linked documents together.
 
-Documents with equal texts are linked.  They start dealt out evenly.  In each
-round a group's members move towards the shard that already holds most of them,
-as far as its quota has room; unlinked documents fill the space that is left, so
-shard sizes differ by one row at most.  A group larger than a shard fills
-several.
+Documents with equal texts are linked.  Shard sizes differ by one row at most.
+Groups are placed from the largest to the smallest, each size spread evenly over
+the shards with room for a whole group.  Only a group that fits nowhere is cut,
+into as few shards as possible.  Each cut fills a shard, so fewer groups are cut
+than there are shards.  Unlinked documents are groups of one and fill what is
+left.
 
-The rounds work on one row per group and shard, whatever the size of a group.
+All groups of one size are alike, so the placement is planned from the number of
+groups of each size, whatever the number of rows.
 """
 
 from __future__ import annotations
 
-from itertools import accumulate
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pipewise.llm.tables import read
 from pipewise.operators.ordering import rank_within
 from pipewise.session import materialize
 
-BUCKETS = 256  # groups are admitted by hash bucket, so quotas need no global order
-
-
-def _by_shard(values: list[int]) -> Column:
-    """Look up a figure by the column ``shard``."""
-    return F.element_at(F.array(*[F.lit(v).cast("long") for v in values]), F.col("shard") + 1)
 
+def place(groups: list[tuple[int, int]], shards: int) -> list[tuple[int, int, int, int, int]]:
+    """Runs of rows and their places: group size, first row, end row, shard and first slot.
 
-def propagate(pieces: DataFrame, quotas: list[int], rounds: int = 16) -> DataFrame:
-    """Concentrate groups: ``pieces`` has ``g``, ``shard`` and the count ``c`` of members there.
-
-    Members move from a piece to the group's largest piece that has room.  Where
-    more want to move to a shard than fit, buckets of groups are admitted in
-    order and the last one in part.  It ends when no shard's load changes.
+    ``groups`` holds sizes and their numbers of groups.  Rows are numbered from
+    0 by descending group size, those of one group side by side.
     """
-    shards, before = len(quotas), None
-    for _ in range(rounds):
-        load = {r["shard"]: r["c"] for r in pieces.groupBy("shard").agg(F.sum("c").alias("c")).collect()}
-        if load == before:
-            break
-        before = load
-        room = [q - load.get(s, 0) for s, q in enumerate(quotas)]
-        open_ = pieces.filter(_by_shard(room) > 0)
-        best = open_.groupBy("g").agg(F.max(F.struct("c", F.xxhash64("g", "shard").alias("tie"), "shard")).alias("b"))
-        wishes = (
-            pieces.join(best, "g", "left")
-            .withColumn("to", F.when(
-                (F.col("b.shard") != F.col("shard"))
-                & (F.struct("c", F.xxhash64("g", "shard").alias("tie")) < F.struct("b.c", "b.tie")), F.col("b.shard")))
-            .withColumn("bucket", F.pmod(F.xxhash64("g"), F.lit(BUCKETS)).cast("int"))
-        )
-        inflow = wishes.filter("to IS NOT NULL").groupBy("to", "bucket").agg(F.sum("c").alias("c")).collect()
-        if not inflow:
-            break
-        taken = [[0] * BUCKETS for _ in range(shards)]
-        left = list(room)
-        for row in sorted(inflow, key=lambda r: (r["to"], r["bucket"])):
-            taken[row["to"]][row["bucket"]] = min(row["c"], left[row["to"]])
-            left[row["to"]] -= taken[row["to"]][row["bucket"]]
-        table = F.expr(f"array({', '.join(f'{x}L' for row in taken for x in row)})")
-        fits = F.element_at(table, F.col("to") * BUCKETS + F.col("bucket") + 1)
-        earlier = F.sum("c").over(Window.partitionBy("to", "bucket").orderBy("g", "shard")) - F.col("c")
-        movers = wishes.filter("to IS NOT NULL").withColumn("m", F.greatest(F.lit(0), F.least(F.col("c"), fits - earlier)))
-        settled = wishes.filter("to IS NULL").withColumn("m", F.lit(0).cast("long"))
-        parts = F.array(F.struct("shard", (F.col("c") - F.col("m")).alias("c")),
-                        F.struct(F.coalesce("to", "shard").alias("shard"), F.col("m").alias("c")))
-        pieces = materialize(
-            movers.unionByName(settled).select("g", F.explode(parts).alias("p")).filter("p.c > 0")
-            .groupBy("g", F.col("p.shard").alias("shard")).agg(F.sum("p.c").alias("c"))
-        )
-    return pieces
+    n = sum(size * count for size, count in groups)
+    room = [n // shards + (s < n % shards) for s in range(shards)]
+    filled, runs, row = [0] * shards, [], 0
+
+    def put(size: int, rows: int, s: int) -> None:
+        nonlocal row
+        runs.append((size, row, row + rows, s, filled[s]))
+        row, filled[s], room[s] = row + rows, filled[s] + rows, room[s] - rows
+
+    for size, count in sorted(groups, reverse=True):
+        while count and (fits := sorted((s for s in range(shards) if room[s] >= size), key=lambda s: -room[s])):
+            share = max(1, count // len(fits))
+            for s in fits[:count]:
+                take = min(share, room[s] // size)
+                put(size, take * size, s)
+                count -= take
+        for _ in range(count):
+            left = size
+            while left:
+                s = max(range(shards), key=lambda s: room[s])
+                part = min(left, room[s])
+                put(size, part, s)
+                left -= part
+    return runs
 
 
 def shard_rows(docs: DataFrame, shards: int = 16) -> DataFrame:
@@ -80,43 +60,19 @@ def shard_rows(docs: DataFrame, shards: int = 16) -> DataFrame:
     without gaps.  Null links are a group like any other.  An empty table stays
     empty.
     """
-    g = F.coalesce("g", F.lit("")).alias("g")
-    docs = docs.withColumn("g", g)
-    sizes = docs.groupBy("g").agg(F.count(F.lit(1)).alias("size")).filter("size > 1").select("g")
-    marked = docs.join(sizes.withColumn("linked", F.lit(1)), "g", "left").withColumn("linked", F.coalesce("linked", F.lit(0)))
-    ranked = materialize(rank_within(marked, ["linked"], [F.col("g"), F.col("doc_id")], rank_col="r"))
-    n = ranked.count()
-    quotas = [n // shards + (s < n % shards) for s in range(shards)]
-    linked = ranked.filter("linked = 1").withColumn("r", F.col("r") - 1)
-    dealt = linked.groupBy("g", (F.col("r") % shards).cast("int").alias("shard")).agg(F.count(F.lit(1)).alias("c"))
-    pieces = propagate(materialize(dealt), quotas)
-
-    load = {r["shard"]: r["c"] for r in pieces.groupBy("shard").agg(F.sum("c").alias("c")).collect()}
-    placed = rank_within(pieces, ["shard"], [F.col("g")], sums={"upto": F.col("c")}, rank_col="place")
-    inside = Window.partitionBy("g").orderBy("shard")
-    spans = (
-        placed.withColumn("hi", F.sum("c").over(inside)).withColumn("lo", F.col("hi") - F.col("c"))
-        .select(F.col("g").alias("pg"), "lo", "hi", "shard", (F.col("upto").cast("long") - F.col("c")).alias("slot0"))
-    )
-    starts = linked.groupBy(F.col("g").alias("pg")).agg(F.min("r").alias("start"))
-    spans = spans.join(starts, "pg").select("pg", "shard", "slot0", (F.col("lo") + F.col("start")).alias("lo"),
-                                           (F.col("hi") + F.col("start")).alias("hi"))
-    together = (
-        linked.join(spans, (F.col("g") == F.col("pg")) & (F.col("r") >= F.col("lo")) & (F.col("r") < F.col("hi")))
-        .withColumn("slot", F.col("slot0") + F.col("r") - F.col("lo"))
-    )
-    free = [q - load.get(s, 0) for s, q in enumerate(quotas)]
-    upto = list(accumulate(free))
-    shard = F.lit(shards - 1)
-    for s in reversed(range(shards - 1)):
-        shard = F.when(F.col("r") < upto[s], s).otherwise(shard)
-    single = (
-        ranked.filter("linked = 0").withColumn("r", F.col("r") - 1).withColumn("shard", shard)
-        .withColumn("slot", F.col("r") - _by_shard([u - f for u, f in zip(upto, free)])
-                    + _by_shard([load.get(s, 0) for s in range(shards)]))
-    )
     kept = [c for c in docs.columns if c not in ("shard", "slot")]
-    return together.select(*kept, "shard", "slot").unionByName(single.select(*kept, "shard", "slot"))
+    docs = docs.select(*kept).withColumn("g", F.coalesce("g", F.lit("")))
+    sizes = materialize(docs.groupBy("g").agg(F.count(F.lit(1)).alias("__size")))
+    groups = [(r["__size"], r["count"]) for r in sizes.groupBy("__size").count().collect()]  # few: sizes add up to the rows
+    sized = docs.join(sizes.filter("__size > 1"), "g", "left").withColumn("__size", F.coalesce("__size", F.lit(1)))
+    ranked = rank_within(sized, [], [F.col("__size").desc(), F.col("g"), F.col("doc_id")], rank_col="__rank")
+    runs = docs.sparkSession.createDataFrame(
+        place(groups, shards), "__of long, __first long, __end long, shard int, __slot long")
+    row = F.col("__rank") - 1
+    return (
+        ranked.join(F.broadcast(runs), (F.col("__size") == F.col("__of")) & (row >= F.col("__first")) & (row < F.col("__end")))
+        .select(*kept, "shard", (F.col("__slot") + row - F.col("__first")).alias("slot"))
+    )
 
 
 def document_shards(spark: SparkSession, root: str) -> DataFrame:

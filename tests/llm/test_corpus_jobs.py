@@ -76,6 +76,20 @@ def test_shards_are_even_and_copies_fill_whole_shards(spark, odd):
     assert rows[rows.doc_id >= 20]["shard"].nunique() <= 12  # 30 copies, 2 or 3 rows a shard
 
 
+@pytest.mark.parametrize("sizes", [[16] * 20, [2] * 160, [7] * 30 + [3] * 25 + [2] * 10, [90, 40] + [5] * 6 + [1] * 9, [3, 1], [1] * 50])
+def test_fewer_groups_are_cut_than_there_are_shards(spark, sizes):
+    rows = [(i, f"text {g}") for g, size in enumerate(sizes) for i in range(size)]
+    got = sharding.shard_rows(spark.createDataFrame(rows, "doc_id long, g string")).toPandas()
+    n = len(rows)
+    slots = got.groupby("shard")["slot"].apply(sorted)
+    assert len(got) == n and sorted(map(len, slots)) == sorted(n // 16 + (s < n % 16) for s in range(16) if n // 16 + (s < n % 16))
+    assert all(s == list(range(len(s))) for s in slots)
+    spread = got.groupby("g")["shard"].nunique()
+    assert (spread > 1).sum() < 16
+    if sizes == [2] * 160:
+        assert spread.max() == 1
+
+
 def test_likeness_follows_the_share_of_common_words(spark, odd):
     rows = fingerprints.document_fingerprints(spark, odd[0]).filter("doc_id >= 20").collect()
     assert len({r["fingerprint"] for r in rows}) == 1
