@@ -5,7 +5,8 @@ words of each window, by their count in the training texts, are looked up in
 the index of ``(word, text, position)`` postings.  Positions are shifted by the
 word's place in the window, so postings of one occurrence meet at the same
 start.  Meeting exactly they make a phrase candidate, which is compared word by
-word; meeting a few places apart they are a proximity match.
+word; a candidate that differs in other words, and words that meet a few places
+apart, are proximity matches.
 """
 
 from __future__ import annotations
@@ -47,7 +48,11 @@ def windows(items: DataFrame, width: int = 10) -> DataFrame:
 
 
 def rarest(wins: DataFrame, docs: DataFrame) -> DataFrame:
-    """The two rarest words of each window: ``word``, ``win``, ``part`` (1 or 2), ``offset`` and ``parts``."""
+    """The two rarest words of each window that texts have: ``word``, ``win``, ``part`` (1 or 2), ``offset`` and ``parts``.
+
+    ``whole`` tells whether texts have all words of the window; else it can only
+    be met nearly.
+    """
     terms = wins.select("win", F.posexplode("phrase").alias("offset", "word"))
     vocabulary = materialize(terms.select("word").distinct())
     counts = (
@@ -56,11 +61,12 @@ def rarest(wins: DataFrame, docs: DataFrame) -> DataFrame:
     )
     order = Window.partitionBy("win").orderBy("n", "word", "offset")
     return (
-        terms.join(counts, "word")  # a window with a word that no text has cannot occur
+        terms.join(counts, "word")
         .withColumn("part", F.row_number().over(order)).withColumn("known", F.count(F.lit(1)).over(Window.partitionBy("win")))
         .join(wins.select("win", F.size("phrase").alias("size")), "win")
-        .filter((F.col("known") == F.col("size")) & (F.col("part") <= 2))
-        .select("word", "win", "part", "offset", F.least("size", F.lit(2)).alias("parts"))
+        .withColumn("parts", F.least("size", F.lit(2)))
+        .filter((F.col("known") >= F.col("parts")) & (F.col("part") <= 2))
+        .select("word", "win", "part", "offset", "parts", (F.col("known") == F.col("size")).alias("whole"))
     )
 
 
@@ -68,8 +74,9 @@ def matches(docs: DataFrame, items: DataFrame, *, width: int = 10, slop: int = 2
     """One row per matched text: ``key``, ``hit`` word positions, ``items`` found and ``n_near``.
 
     ``key`` is ``text_key`` of the text, so equal rows share one result.
-    ``n_near`` counts starts where a window's two rarest words lie up to
-    ``slop`` places nearer or farther than in the window.
+    ``n_near`` counts starts where a window's two rarest words lie as in the
+    window, or up to ``slop`` places nearer or farther, but the window does not
+    stand there word by word.
     """
     docs = docs.select("text")
     wins = materialize(windows(items, width))
@@ -77,35 +84,37 @@ def matches(docs: DataFrame, items: DataFrame, *, width: int = 10, slop: int = 2
     postings = (
         docs.select(text_key(F.col("text")).alias("key"), F.posexplode(words(F.col("text"))).alias("pos", "word"))
         .join(small_side(anchors), "word")
-        .select("key", "win", "part", "parts", (F.col("pos") - F.col("offset")).alias("start"))
+        .select("key", "win", "part", "parts", "whole", (F.col("pos") - F.col("offset")).alias("start"))
     )
     shifts = F.when((F.col("part") == 1) & (F.col("parts") == 2), F.sequence(F.lit(-slop), F.lit(slop))).otherwise(F.array(F.lit(0)))
     met = (
         postings.withColumn("shift", F.explode(shifts))
         .groupBy("key", "win", (F.col("start") + F.col("shift")).alias("start"))
         .agg(
-            F.max(F.when(F.col("part") == 1, F.when(F.col("shift") == 0, 2).otherwise(1)).otherwise(0)).alias("first"),
+            F.max(F.when(F.col("part") == 1, F.when((F.col("shift") == 0) & F.col("whole"), 2).otherwise(1)).otherwise(0)).alias("first"),
             F.max(F.when(F.col("part") == F.col("parts"), 1).otherwise(0)).alias("last"),
         )
         .filter((F.col("first") > 0) & (F.col("last") == 1))
     )
-    found = materialize(met.select("key", "win", "start", (F.col("first") == 2).alias("phrase_start")))
-    exact = found.filter("phrase_start AND start >= 0").join(small_side(wins), "win")
+    found = materialize(met.select("key", "win", "start", ((F.col("first") == 2) & (F.col("start") >= 0)).alias("phrase_start")))
+    exact = found.filter("phrase_start").join(small_side(wins), "win")
     starts = exact.groupBy("key").agg(F.collect_list(F.struct("start", "phrase", "items")).alias("starts"))
     texts = (
         docs.withColumn("key", text_key(F.col("text")))
         .join(small_side(found.select("key").distinct(), 2_000_000), "key", "left_semi")
         .dropDuplicates(["key"]).select("key", words(F.col("text")).alias("w"))
     )
-    near = found.filter("NOT phrase_start").groupBy("key").agg(F.countDistinct("start").alias("n_near"))
+    near = found.filter("NOT phrase_start").groupBy("key").agg(F.collect_set("start").alias("near"))
     is_phrase = lambda s: F.slice(F.col("w"), s["start"] + 1, F.size(s["phrase"])) == s["phrase"]
     places = F.transform("hits", lambda s: F.sequence(s["start"], s["start"] + F.size(s["phrase"]) - 1))
     return (
         texts.join(starts, "key", "left").join(near, "key", "left")
-        .select("key", "n_near", F.filter(F.coalesce("starts", F.array()), is_phrase).alias("hits"))
+        .withColumn("starts", F.coalesce("starts", F.array()))
+        .select("key", F.filter("starts", is_phrase).alias("hits"), F.coalesce("near", F.array()).alias("near"),
+                F.transform(F.filter("starts", lambda s: ~is_phrase(s)), lambda s: s["start"]).alias("missed"))
         .select("key", F.array_distinct(F.flatten(places)).alias("hit"),
                 F.array_sort(F.array_distinct(F.flatten(F.transform("hits", lambda s: s["items"])))).alias("items"),
-                F.coalesce("n_near", F.lit(0)).alias("n_near"))
+                F.size(F.array_union("near", "missed")).alias("n_near"))
     )
 
 

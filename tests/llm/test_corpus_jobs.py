@@ -76,6 +76,17 @@ def test_shards_are_even_and_copies_fill_whole_shards(spark, odd):
     assert rows[rows.doc_id >= 20]["shard"].nunique() <= 12  # 30 copies, 2 or 3 rows a shard
 
 
+def test_passages_with_a_changed_word_are_near(spark):
+    texts = [PASSAGE, PASSAGE.replace("below", "beneath"), "below " * 9, "an old bridge", "nothing of it"]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    for item, want in ((PASSAGE, {0: (12, 0), 1: (0, 3)}), (PASSAGE.replace("watched", "unseen"), {0: (0, 3), 1: (0, 3)})):
+        items = spark.createDataFrame([(1, item)], "item_id long, text string")
+        found = decontamination.matches(docs, items)
+        keys = docs.withColumn("key", decontamination.text_key(F.col("text")))
+        got = {texts.index(r["text"]): (len(r["hit"]), r["n_near"]) for r in keys.join(found, "key").collect()}
+        assert {k: v for k, v in got.items() if k < 2} == want and 2 not in got and 4 not in got
+
+
 @pytest.mark.parametrize("sizes", [[16] * 20, [2] * 160, [7] * 30 + [3] * 25 + [2] * 10, [90, 40] + [5] * 6 + [1] * 9, [3, 1], [1] * 50])
 def test_fewer_groups_are_cut_than_there_are_shards(spark, sizes):
     rows = [(i, f"text {g}") for g, size in enumerate(sizes) for i in range(size)]
