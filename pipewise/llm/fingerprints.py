@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from pipewise.llm.tables import read
 
-PLACES = 24
+PLACES = 64  # of pairs with similarity 0.6, about 4 % then score below 0.5
 
 
 def _uniform(bits: Column, low: int, width: int) -> Column:

@@ -107,6 +107,17 @@ def test_likeness_follows_the_share_of_common_words(spark, odd):
     assert all(r["near_next"] == 1 for r in rows if r["doc_id"] < 49)
 
 
+def test_few_near_copies_score_low(spark):
+    word = F.col("id") % 20  # 12 of 20 words are common
+    pairs = spark.range(20 * 1000).select(
+        (F.col("id") / 20).cast("long").alias("pair"), F.xxhash64("id").alias("h"),
+        F.when(word < 16, 1.0).alias("one"), F.when((word < 12) | (word >= 16), 1.0).alias("other"))
+    prints = fingerprints.fingerprints(pairs, ["pair"], ["one", "other"])
+    scores = [r[0] for r in prints.select(fingerprints.likeness(F.col("one"), F.col("other"))).collect()]
+    assert abs(sum(scores) / 1000 - 0.6) < 0.02
+    assert sum(s < 0.5 for s in scores) < 70
+
+
 def test_archives_round_trip(spark, odd):
     rows = warc.archived_pages(spark, odd[0]).collect()
     assert len(rows) == 5 and all(r["intact"] for r in rows)
