@@ -112,7 +112,7 @@ def _search(candidates: DataFrame, anchors: DataFrame, tasks: int, k: int, windo
 
     rows = candidates.unionByName(anchors, allowMissingColumns=True)
     return (
-        rows.repartition(tasks, "block").sortWithinPartitions("block", F.col("anchor").asc_nulls_first())
+        rows.repartitionByRange(tasks, "block").sortWithinPartitions("block", F.col("anchor").asc_nulls_first())
         .mapInPandas(run, "anchor long, place int, vec_id long, score long")
     )
 
