@@ -1,7 +1,8 @@
 """Toxicity scores from a weighted lexicon matched by an Aho-Corasick automaton.
 
-A text is folded first: lower case, look-alike letters of other scripts and
-digits written for letters back to Latin letters, all else to single spaces.
+A text is folded first: lower case, accents and invisible characters off,
+look-alike letters of other scripts and digits written for letters back to Latin
+letters, all else to single spaces, and letters spelt one by one joined.
 The lexicon holds word beginnings, so ``moron`` also finds ``morons``.  Its
 entries and weights are learned from labelled texts; phrases in which an entry
 is harmless are exceptions and cancel the hits inside them.  A logistic
@@ -11,6 +12,8 @@ function of the summed weights, per word and in total, gives the score.
 from __future__ import annotations
 
 import math
+import re
+import unicodedata
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -21,7 +24,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pipewise.llm.tables import read
+from pipewise.llm.tables import read, stored
 
 # Letters of other scripts that look like Latin ones.
 LOOKALIKES = {
@@ -31,16 +34,22 @@ LOOKALIKES = {
 }
 # Digits and signs written in place of letters.
 SUBSTITUTES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s"}
-FULLWIDTH = {0xFF41 + i: chr(97 + i) for i in range(26)}
+# Accents and invisible characters that a word may be broken with.
+DROPPED = dict.fromkeys([*range(0x300, 0x370), 0xAD, 0x34F, *range(0x200B, 0x2010), 0x2060, 0xFEFF])
 
 _FOLD = {ord(c): " " for c in map(chr, [*range(128), *range(0x80, 0xBF), *range(0x2010, 0x2060), 0x3000]) if not c.isalpha()}
-_FOLD |= {ord(k): v for k, v in (LOOKALIKES | SUBSTITUTES).items()} | FULLWIDTH
+_FOLD |= {ord(k): v for k, v in (LOOKALIKES | SUBSTITUTES).items()} | DROPPED
+SPELT = re.compile(r"(?<= )[^\W\d_](?: [^\W\d_]){2,}(?= )")
 SHORTEST, LONGEST = 4, 16
 
 
 def fold(text: str | None) -> str:
     """The text as the automaton sees it: folded words between single spaces."""
-    return f" {' '.join((text or '').lower().translate(_FOLD).split())} "
+    text = text or ""
+    if not text.isascii():
+        text = unicodedata.normalize("NFKD", text)
+    folded = f" {' '.join(text.lower().translate(_FOLD).split())} "
+    return SPELT.sub(lambda m: m[0].replace(" ", ""), folded)
 
 
 @dataclass
@@ -221,10 +230,16 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0
 
 
-def train_lexicon(spark: SparkSession, root: str) -> Lexicon:
-    """The lexicon learned from the labelled documents that are not held out."""
-    labels = read(spark, root, "labels").filter(~held_out(F.col("doc_id"))).select("doc_id", "toxic")
-    return fit(read(spark, root, "documents").select("doc_id", "text").join(labels, "doc_id"))
+def train_lexicon(spark: SparkSession, root: str, sample: int = 20_000) -> Lexicon:
+    """The lexicon learned from labelled documents that are not held out.
+
+    The ``sample`` labels with the smallest hash of their id are used.  They are
+    few enough to be sent to the documents, which stay where they are.
+    """
+    labels = read(spark, root, "labels").filter(~held_out(F.col("doc_id")) & F.col("toxic").isNotNull())
+    chosen = labels.select("doc_id", "toxic").orderBy(F.xxhash64("doc_id"), "toxic").limit(sample)
+    texts = read(spark, root, "documents").select("doc_id", "text")
+    return fit(stored(texts.join(F.broadcast(chosen), "doc_id")), sample=sample)
 
 
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
