@@ -12,7 +12,7 @@ import base64
 import codecs
 import os
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -75,11 +75,14 @@ class Transducer:
     are the ends of the longest one, which names the state.  A move lists the
     tokens that end with its byte.  Just one of them may follow the token before
     it, so every position has one last token.  When no beginning older than the
-    current byte is open, the tokens up to there are final and are written; that
-    is within the length of the longest token.
+    current byte is open, the tokens up to there are final and are written.  Where
+    beginnings stay open, as in long runs of one letter, the tokens that all of them
+    share are written after every ``lookahead`` bytes.
     """
 
-    def __init__(self, merges: Merges, remembered: int = 500_000):
+    lookahead = 512
+
+    def __init__(self, merges: Merges, remembered: int = 100_000):
         self.merges, self.remembered = merges, remembered
         self.beginnings = {t[:n] for t in merges.ranks for n in range(1, len(t) + 1)}
         self.packed = {t: r.to_bytes(4, "little") for t, r in merges.ranks.items()}
@@ -108,9 +111,35 @@ class Transducer:
 
     def encode(self, piece: bytes) -> bytes:
         """Ids of one piece as little-endian 32-bit integers."""
-        table, follows, written = self.table, self.follows, []
+        return b"".join(self.stream(piece[at:at + self.lookahead] for at in range(0, len(piece), self.lookahead)))
+
+    def stream(self, parts: Iterable[bytes]) -> Iterator[bytes]:
+        """Ids of one piece that comes in parts, each written once no later byte can change it."""
         state, ends = 0, [b""]  # the last token at each position since the last write
-        for byte in piece:
+        for n, part in enumerate(parts):
+            if n:
+                at = self._settled(ends, len(self.names[state]))
+                if at:
+                    yield b"".join(self._back(ends[:at + 1]))
+                    ends = ends[at:]
+            state, ends, written = self._read(part, state, ends)
+            if written:
+                yield b"".join(written)
+        yield b"".join(self._back(ends))
+
+    @staticmethod
+    def _settled(ends: list[bytes], still_open: int) -> int:
+        """The last position that the tokens to all positions with an open beginning go through."""
+        places = set(range(max(0, len(ends) - 1 - still_open), len(ends)))
+        while len(places) > 1:
+            last = max(places)
+            places.remove(last)
+            places.add(last - len(ends[last]))
+        return places.pop()
+
+    def _read(self, part: bytes, state: int, ends: list[bytes]) -> tuple[int, list[bytes], list[bytes]]:
+        table, follows, written = self.table, self.follows, []
+        for byte in part:
             state, longer, token, alone = table[state].get(byte) or self.step(state, byte)
             if alone and len(ends) > 1:
                 written += self._back(ends)
@@ -122,7 +151,7 @@ class Transducer:
                     token = t
                     break
             ends.append(token)
-        return b"".join(written + self._back(ends))
+        return state, ends, written
 
     def _back(self, ends: list[bytes]) -> list[bytes]:
         """Packed tokens that lead to the last position."""
@@ -136,19 +165,21 @@ class Transducer:
 class Encoder:
     """Texts to packed ids; pieces seen before are looked up."""
 
-    def __init__(self, merges: Merges, remembered: int = 600_000):
-        self.transducer, self.remembered = Transducer(merges), remembered
-        self.pieces: dict[str, bytes] = {}
+    def __init__(self, merges: Merges, remembered: int = 24_000_000):
+        self.transducer, self.remembered, self.held = Transducer(merges), remembered, 0
+        self.pieces: dict[str, bytes] = {}  # at most ``remembered`` bytes of pieces and ids
         self.any_script, self.latin = regex.compile(PATTERN), re.compile(LATIN_PATTERN)
 
     def encode(self, text: str | None) -> bytes:
         text = text or ""
         pieces = (self.any_script if NOT_LATIN.search(text) else self.latin).findall(text)
         known = self.pieces
-        if len(known) > self.remembered:
+        if self.held > self.remembered:
             known.clear()
+            self.held = 0
         for piece in set(pieces).difference(known):
-            known[piece] = self.transducer.encode(piece.encode("utf-8", "replace"))
+            ids = known[piece] = self.transducer.encode(piece.encode("utf-8", "replace"))
+            self.held += len(piece) + len(ids) + 150  # what Python adds to both
         return b"".join(map(known.__getitem__, pieces))
 
 
@@ -176,16 +207,21 @@ def encoded(text: Column, merges: Broadcast) -> Column:
     return encode(text)
 
 
-def decoded(ids: Column, merges: Broadcast) -> Column:
-    """Text of packed token ids; null ids give an empty text."""
+def round_trip(text: Column, merges: Broadcast) -> Column:
+    """Token ids of a text and the text that they decode to.
 
-    @F.pandas_udf("string")
-    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    One worker does both, so the vocabulary is held once.
+    """
+
+    @F.pandas_udf("ids binary, decoded string")
+    def there_and_back(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        encoder = _kept("encoder", merges, Encoder)
         tokens = _kept("tokens", merges, lambda m: by_id(m.ranks))
-        for packed in batches:
-            yield pd.Series(["".join(decode_stream(np.frombuffer(p or b"", "<u4"), tokens)) for p in packed], dtype=object)
+        for texts in batches:
+            ids = [encoder.encode(t) for t in texts]
+            yield pd.DataFrame({"ids": ids, "decoded": ["".join(decode_stream(np.frombuffer(p, "<u4"), tokens)) for p in ids]}, dtype=object)
 
-    return decode(ids)
+    return there_and_back(text)
 
 
 def by_id(ranks: dict[bytes, int]) -> list[bytes]:
@@ -224,9 +260,8 @@ def vocabulary(spark: SparkSession, ranks_path: str | None = None) -> Broadcast:
 def document_tokens(spark: SparkSession, root: str, ranks_path: str | None = None) -> DataFrame:
     """Every document encoded and decoded again: token count and digests of both."""
     merges = vocabulary(spark, ranks_path)
-    ids = read(spark, root, "documents").select("doc_id", encoded(F.col("text"), merges).alias("ids"))
-    return ids.select(
+    both = read(spark, root, "documents").select("doc_id", round_trip(F.col("text"), merges).alias("both")).select("doc_id", "both.*")
+    return both.select(
         "doc_id", F.floor(F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2(F.col("ids"), 256).alias("ids_sha256"),
-        F.sha2(F.encode(decoded(F.col("ids"), merges), "utf-8"), 256).alias("decoded_sha256"),
+        F.sha2(F.col("ids"), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"),
     )

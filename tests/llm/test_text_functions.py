@@ -153,3 +153,14 @@ def test_exact_verification_equals_set_similarity():
     sets = [np.unique(rng.integers(0, 12, 10).astype("uint64")) for _ in range(40)]
     want = [[len({*a} & {*b}) >= 0.8 * len({*a} | {*b}) for b in sets] for a in sets]
     assert (near_duplicates.similar(sets) == np.array(want)).all()
+
+
+def test_long_runs_are_written_within_the_lookahead():
+    runs = bpe.Transducer(bpe.Merges({b"a" * 2 ** k: k for k in range(8)}))
+    written = list(runs.stream(b"a" * runs.lookahead for _ in range(20)))
+    assert len(written) == 20 and all(written) and b"".join(written) == runs.encode(b"a" * runs.lookahead * 20)
+
+
+@pytest.mark.parametrize("word", ["mor​on", "m.o.r.o.n", "mórön", "\U0001d426\U0001d428\U0001d42b\U0001d428\U0001d427", "M0R0N", "ｍoron"])
+def test_disguised_words_are_folded_alike(word):
+    assert toxicity.fold(f"you {word}!") == " you moron "
