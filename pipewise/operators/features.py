@@ -46,21 +46,30 @@ def point_in_time_features(segments: DataFrame, failures: DataFrame, obs_years:
     )
 
 
-def rate_encoding_fit(segments: DataFrame, failures: DataFrame, fit_years: list[int],
-                      prior_km: float = 20.0) -> DataFrame:
-    """Smoothed failure rate per material: (failures + prior * global) / (km + prior).
+def global_rates(segments: DataFrame, failures: DataFrame, fit_years: list[int]) -> DataFrame:
+    """Failures per km of each whole network before each fit year.
 
-    The global rate counts every failure of the network before N, unknown
-    segment ids included, over the km of the conformed segments.
+    Every failure of the network counts, unknown segment ids included, over the km
+    of the conformed segments.
     """
     per_year = _with_years(_failures_per_year(failures), fit_years, "fit_year")
-    before = per_year.filter(F.col("event_year") < F.col("fit_year"))
-    net_fail = before.groupBy("network_id", "fit_year").agg(F.sum("n").alias("__nf"))
+    net_fail = per_year.filter(F.col("event_year") < F.col("fit_year")).groupBy("network_id", "fit_year").agg(F.sum("n").alias("__nf"))
     net_km = segments.groupBy("network_id").agg((F.sum("length_m") / 1000.0).alias("__km"))
-    glob = _with_years(net_km, fit_years, "fit_year").join(net_fail, ["network_id", "fit_year"], "left").select(
+    return _with_years(net_km, fit_years, "fit_year").join(net_fail, ["network_id", "fit_year"], "left").select(
         "network_id", "fit_year",
         F.when(F.col("__km") != 0, F.coalesce(F.col("__nf"), F.lit(0)) / F.col("__km")).alias("global_rate"),
     )
+
+
+def rate_encoding_fit(segments: DataFrame, failures: DataFrame, fit_years: list[int],
+                      prior_km: float = 20.0) -> DataFrame:
+    """Smoothed failure rate per material: (failures + prior * global) / (km + prior).
+
+    Global is the rate of the whole network (``global_rates``).
+    """
+    per_year = _with_years(_failures_per_year(failures), fit_years, "fit_year")
+    before = per_year.filter(F.col("event_year") < F.col("fit_year"))
+    glob = global_rates(segments, failures, fit_years)
     seg = segments.filter(F.col("material").isNotNull()).select(*KEY, "material", "length_m")
     seg_fail = before.groupBy(*KEY, "fit_year").agg(F.sum("n").alias("__f"))
     mat_fail = seg.join(seg_fail, KEY).groupBy("network_id", "material", "fit_year").agg(
@@ -73,12 +82,14 @@ def rate_encoding_fit(segments: DataFrame, failures: DataFrame, fit_years: list[
     return mats.select("network_id", "fit_year", "material", rate.alias("rate"), "global_rate")
 
 
-def rate_encoding_apply(rows: DataFrame, fit: DataFrame) -> DataFrame:
+def rate_encoding_apply(rows: DataFrame, fit: DataFrame, rates: DataFrame | None = None) -> DataFrame:
     """Add ``material_rate``: the stored rate of the exact material, else the global rate.
 
-    ``rows`` carries ``network_id``, ``material`` and ``fit_year``.
+    ``rows`` carries ``network_id``, ``material`` and ``fit_year``.  ``rates`` are the stored
+    global rates; without them those in ``fit`` are used, which lacks networks
+    where no material is known.
     """
-    glob = fit.select("network_id", "fit_year", "global_rate").distinct()
+    glob = fit.select("network_id", "fit_year", "global_rate").distinct() if rates is None else rates
     mat = fit.select("network_id", "fit_year", "material", F.col("rate").alias("__rate"))
     out = rows.join(glob, ["network_id", "fit_year"], "left").join(mat, ["network_id", "fit_year", "material"], "left")
     return out.withColumn("material_rate", F.coalesce(F.col("__rate"), F.col("global_rate"))).drop(
@@ -99,3 +110,34 @@ def horizon_labels(segments: DataFrame, failures: DataFrame, obs_years: list[int
         (F.col("length_m") / 1000.0 * F.lit(float(horizon))).alias("exposure"),
         (y > 0).alias("failed"),
     )
+
+
+def observed_rates(segments: DataFrame, failures: DataFrame, first_year: int, last_year: int) -> DataFrame:
+    """Observed failures per km and year by network, material, ten-year age band and diameter class.
+
+    A segment is observed from the year it was laid, and moves through the age bands.
+    Its years in a band are counted from the overlap of both, so a segment makes one row
+    per band and not one per year.  Segments without material, install year or
+    length are left out with their failures, as are failures before the install year.
+    """
+    laid, diameter = F.col("install_year"), F.col("diameter_mm")
+    size = (F.when(diameter < 80, "small").when(diameter >= 300, "large").when(diameter.isNotNull(), "medium").otherwise("unknown"))
+    seg = segments.filter(F.col("material").isNotNull() & laid.isNotNull() & F.col("length_m").isNotNull()).select(
+        *KEY, "material", "install_year", "length_m", size.alias("diameter_class"))
+    band = lambda year: (F.floor((year - laid) / 10) * 10).cast("int")
+    start = F.greatest(F.lit(first_year), laid)
+    exposed = (
+        seg.filter(laid <= last_year)
+        .withColumn("age_band", F.explode(F.sequence(band(start), band(F.lit(last_year)), F.lit(10))))
+        .withColumn("years", F.least(F.lit(last_year), laid + F.col("age_band") + 9) - F.greatest(start, laid + F.col("age_band")) + 1)
+    )
+    group = ["network_id", "material", "age_band", "diameter_class"]
+    km = exposed.groupBy(*group).agg((F.sum(F.col("length_m") * F.col("years")) / 1000.0).alias("km_years"))
+    events = (
+        _failures_per_year(failures).filter(F.col("event_year").between(first_year, last_year)).join(seg, KEY)
+        .filter(F.col("event_year") >= laid).withColumn("age_band", band(F.col("event_year")))
+        .groupBy(*group).agg(F.sum("n").alias("n"))
+    )
+    n = F.coalesce(F.col("n"), F.lit(0)).cast("long")
+    return km.join(events, group, "left").select(
+        *group, "km_years", n.alias("n_failures"), F.when(F.col("km_years") != 0, n / F.col("km_years")).alias("rate"))

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pipewise.session import materialize
+from pipewise.session import materialize, session_setting
 
 # Running sums are kept exact: a "<= budget" test must not depend on the
 # order in which partial sums are added.
@@ -71,6 +71,23 @@ def rank_within(df: DataFrame, by: list[str], order: list[Column], *,
     return out.drop(*drop)
 
 
+def top_within(df: DataFrame, by: list[str], order: list[Column], most: int, limit: Column | None = None) -> DataFrame:
+    """The first ``most`` rows per ``by`` group under ``order``, with their 1-based ``rank``.
+
+    ``limit`` may lower the number row by row.  Each task drops all but its own
+    first rows of a group before anything is moved.  Spark only does so up to a
+    threshold; for more rows it is raised while the few that stay are written out.
+    """
+    ranked = df.withColumn("rank", F.row_number().over(Window.partitionBy(*by).orderBy(*order))).filter(F.col("rank") <= most)
+    if limit is not None:
+        ranked = ranked.filter(F.col("rank") <= limit)
+    threshold = "spark.sql.optimizer.windowGroupLimitThreshold"
+    if most <= int(df.sparkSession.conf.get(threshold, "1000")):
+        return ranked
+    with session_setting(df.sparkSession, threshold, str(most)):
+        return materialize(ranked)
+
+
 def group_quantiles(df: DataFrame, by: list[str], value: str, qs: tuple, prefix: str = "q") -> DataFrame:
     """Exact linearly interpolated quantiles of ``value`` per group.
 

@@ -39,7 +39,7 @@ def feature_rows(ws: Workspace, pairs: list[tuple[int, int]], prior_km: float =
     rows = feats.join(F.broadcast(wanted), feats["obs_year"] == wanted["year"]).drop("year")
     fit = features.rate_encoding_fit(ws.segments, ws.failures, cutoffs, prior_km)
     rows = rows.withColumn("fit_year", F.col("cutoff"))
-    return features.rate_encoding_apply(rows, fit).drop("fit_year")
+    return features.rate_encoding_apply(rows, fit, features.global_rates(ws.segments, ws.failures, cutoffs)).drop("fit_year")
 
 
 def training_rows(ws: Workspace, cutoffs: list[int], horizon: int, params: ModelParams) -> DataFrame:
@@ -53,7 +53,7 @@ def training_rows(ws: Workspace, cutoffs: list[int], horizon: int, params: Model
 
 def p_raw(log_rate: str = "log_rate", exposure: str = "exposure"):
     mu = F.col(exposure) * F.exp(F.col(log_rate))
-    return F.lit(1.0) - F.exp(-F.greatest(mu, F.lit(0.0)))
+    return F.when(mu.isNotNull(), F.lit(1.0) - F.exp(-F.greatest(mu, F.lit(0.0))))
 
 
 @dataclass
@@ -134,7 +134,8 @@ def rate_encoding_apply(spark: SparkSession, root: str, year: int = TRAIN_YEAR)
     ws = Workspace(spark, root)
     fit = features.rate_encoding_fit(ws.segments, ws.failures, [year])
     rows = ws.segments.select(*KEY, "material").withColumn("fit_year", F.lit(year))
-    return features.rate_encoding_apply(rows, fit).select(*KEY, "material_rate")
+    rates = features.global_rates(ws.segments, ws.failures, [year])
+    return features.rate_encoding_apply(rows, fit, rates).select(*KEY, "material_rate")
 
 
 def horizon_labels(spark: SparkSession, root: str, year: int = TRAIN_YEAR, horizon: int = HORIZON) -> DataFrame:
@@ -180,9 +181,24 @@ def out_of_fold_scores(spark: SparkSession, root: str) -> DataFrame:
 
 
 def calibrated_probability(spark: SparkSession, root: str) -> DataFrame:
+    """Probability of failure per segment and horizon; null where the length is unknown."""
     ws = Workspace(spark, root)
     model = fit_model(ws, [TRAIN_YEAR])
-    return score_horizons(model, ws, TRAIN_YEAR, SCORE_YEAR).select(*KEY, F.col("horizon").cast("int"), "p")
+    scored = score_horizons(model, ws, TRAIN_YEAR, SCORE_YEAR).select(*KEY, F.col("horizon").cast("int"), "p")
+    return with_unmeasured(scored, ws.segments)
+
+
+def with_unmeasured(scored: DataFrame, segments: DataFrame, horizons=(1, 3, 5)) -> DataFrame:
+    """Add a row without a probability for each horizon of every segment without a length."""
+    unmeasured = segments.filter(F.col("length_m").isNull()).select(
+        *KEY, F.explode(F.array(*map(F.lit, horizons))).alias("horizon"), F.lit(None).cast("double").alias("p"))
+    return scored.unionByName(unmeasured)
+
+
+def observed_failure_rates(spark: SparkSession, root: str, first_year: int = 2005, last_year: int = SCORE_YEAR) -> DataFrame:
+    """Failures per km and year by material, age band and diameter class, as observed."""
+    ws = Workspace(spark, root)
+    return features.observed_rates(ws.segments, ws.failures, first_year, last_year)
 
 
 def scores_wide(long: DataFrame) -> DataFrame:

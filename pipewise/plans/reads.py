@@ -23,7 +23,8 @@ from pipewise.operators.enrich import (
 )
 from pipewise.operators.grading import risk_grade as _risk_grade
 from pipewise.operators.grading import with_grades
-from pipewise.operators.ordering import rank_within
+from pipewise.operators.ordering import top_within
+from pipewise.operators.grid import segments_in_boxes
 from pipewise.operators.scope import Scope
 from pipewise.plans.context import Workspace
 from pipewise.sources.tables import conform_segments as conform_raw_segments
@@ -170,13 +171,8 @@ def to_local(spark: SparkSession, root: str) -> DataFrame:
 
 def bbox_filter(spark: SparkSession, root: str) -> DataFrame:
     """Segments with an endpoint inside each request's box."""
-    from pipewise.operators.scope import in_box
     ws = Workspace(spark, root)
-    boxes = valid_boxes(ws)
-    joined = ws.segments.join(boxes, "network_id")
-    return joined.filter(in_box(F.col("x_min"), F.col("y_min"), F.col("x_max"), F.col("y_max"))).select(
-        "request_id", *KEY
-    )
+    return segments_in_boxes(ws.segments, valid_boxes(ws)).select("request_id", *KEY)
 
 
 def parametric_hazard(spark: SparkSession, root: str, first_year: int = 2005,
@@ -236,7 +232,7 @@ def segment_lookup(spark: SparkSession, root: str) -> DataFrame:
     """
     ws = Workspace(spark, root)
     wanted = ws.failures.select(*KEY).distinct()
-    return ws.enriched.join(wanted, KEY, "left_semi").select(*KEY, "grade_h3", "score_h3", "renewal_cost")
+    return segment_cards(ws.enriched).join(wanted, KEY, "left_semi")
 
 
 REQUIRED_FIELDS = ["material_family", "material", "diameter_mm", "length_m", "install_year", "typology",
@@ -256,13 +252,13 @@ def contract_violations(spark: SparkSession, root: str) -> DataFrame:
 
 # ------------------------------------------------------------------- scopes
 
-def scope_filter(spark: SparkSession, root: str) -> DataFrame:
-    return Workspace(spark, root).scoped().select(*KEY)
+def scope_filter(spark: SparkSession, root: str, scope: Scope = Scope()) -> DataFrame:
+    return Workspace(spark, root).scoped(scope).select(*KEY)
 
 
-def failures_in_scope(spark: SparkSession, root: str) -> DataFrame:
+def failures_in_scope(spark: SparkSession, root: str, scope: Scope = Scope()) -> DataFrame:
     ws = Workspace(spark, root)
-    return reports.failures_in_scope(ws.failures, ws.scoped())
+    return reports.failures_in_scope(ws.failures, ws.scoped(scope))
 
 
 def geojson_rows(scoped: DataFrame, networks: DataFrame) -> DataFrame:
@@ -282,54 +278,54 @@ def geojson_rows(scoped: DataFrame, networks: DataFrame) -> DataFrame:
     )
 
 
-def geojson_features(spark: SparkSession, root: str) -> DataFrame:
+def geojson_features(spark: SparkSession, root: str, scope: Scope = Scope()) -> DataFrame:
     ws = Workspace(spark, root)
-    return geojson_rows(ws.scoped(), ws.networks)
+    return geojson_rows(ws.scoped(scope), ws.networks)
 
 
 # ------------------------------------------------------------------ reports
 
-def scope_kpis(spark: SparkSession, root: str) -> DataFrame:
+def scope_kpis(spark: SparkSession, root: str, scope: Scope = Scope()) -> DataFrame:
     ws = Workspace(spark, root)
-    return reports.scope_kpis(ws.scoped(), ws.groups())
+    return reports.scope_kpis(ws.scoped(scope), ws.groups(scope))
 
 
 def distinct_materials(spark: SparkSession, root: str) -> DataFrame:
     return reports.distinct_materials(Workspace(spark, root).segments)
 
 
-def grade_histogram(spark: SparkSession, root: str) -> DataFrame:
+def grade_histogram(spark: SparkSession, root: str, scope: Scope = Scope()) -> DataFrame:
     ws = Workspace(spark, root)
-    return reports.grade_histogram(ws.scoped(Scope(ignore_grades=True)), ws.groups())
+    return reports.grade_histogram(ws.scoped(scope.without_grades()), ws.groups(scope))
 
 
-def failures_by_material(spark: SparkSession, root: str) -> DataFrame:
+def failures_by_material(spark: SparkSession, root: str, scope: Scope = Scope()) -> DataFrame:
     ws = Workspace(spark, root)
-    return reports.failures_by_material(ws.scoped(), ws.failures)
+    return reports.failures_by_material(ws.scoped(scope), ws.failures)
 
 
-def length_by_material(spark: SparkSession, root: str) -> DataFrame:
-    return reports.length_by_material(Workspace(spark, root).scoped())
+def length_by_material(spark: SparkSession, root: str, scope: Scope = Scope()) -> DataFrame:
+    return reports.length_by_material(Workspace(spark, root).scoped(scope))
 
 
-def installs_by_decade(spark: SparkSession, root: str) -> DataFrame:
-    return reports.installs_by_decade(Workspace(spark, root).scoped())
+def installs_by_decade(spark: SparkSession, root: str, scope: Scope = Scope()) -> DataFrame:
+    return reports.installs_by_decade(Workspace(spark, root).scoped(scope))
 
 
-def failures_by_year(spark: SparkSession, root: str) -> DataFrame:
+def failures_by_year(spark: SparkSession, root: str, scope: Scope = Scope()) -> DataFrame:
     ws = Workspace(spark, root)
-    return reports.failures_by_year(ws.scoped(), ws.failures, ws.groups())
+    return reports.failures_by_year(ws.scoped(scope), ws.failures, ws.groups(scope))
 
 
-def capture_curve(spark: SparkSession, root: str) -> DataFrame:
+def capture_curve(spark: SparkSession, root: str, scope: Scope = Scope()) -> DataFrame:
     ws = Workspace(spark, root)
-    return capture.capture_curve(ws.scoped(), ws.failures, ws.groups())
+    return capture.capture_curve(ws.scoped(scope), ws.failures, ws.groups(scope))
 
 
-def curve_capture_at(spark: SparkSession, root: str) -> DataFrame:
+def curve_capture_at(spark: SparkSession, root: str, scope: Scope = Scope()) -> DataFrame:
     ws = Workspace(spark, root)
-    curve = capture.capture_curve(ws.scoped(), ws.failures, ws.groups())
-    return capture.curve_capture_at(curve, ws.groups())
+    curve = capture.capture_curve(ws.scoped(scope), ws.failures, ws.groups(scope))
+    return capture.curve_capture_at(curve, ws.groups(scope))
 
 
 def length_capture_at(spark: SparkSession, root: str, observation_year: int = 2021,
@@ -345,15 +341,11 @@ def length_capture_at(spark: SparkSession, root: str, observation_year: int = 20
     return capture.length_capture_at(rows)
 
 
-def top_segments_of(scoped: DataFrame, limit, by: list[str] = ["network_id"]) -> DataFrame:
-    """The ``limit`` segments with the highest 3-year score per group.
-
-    ``limit`` is a number (at most 5000) or a column holding one per group.
-    """
-    ranked = rank_within(scoped.select(*by, *[k for k in KEY if k not in by], "score_h3"), by,
-                         [F.col("score_h3").desc_nulls_last(), F.col("segment_id").asc()])
-    lim = F.col(limit) if isinstance(limit, str) else F.lit(int(limit))
-    return ranked.filter(F.col("rank") <= lim).select(*by, F.col("rank").cast("int"), "segment_id", "score_h3")
+def top_segments_of(scoped: DataFrame, limit: int, by: list[str] = ["network_id"]) -> DataFrame:
+    """The ``limit`` segments (at most 5000) with the highest 3-year score per group."""
+    ranked = top_within(scoped.select(*by, *[k for k in KEY if k not in by], "score_h3"), by,
+                        [F.col("score_h3").desc_nulls_last(), F.col("segment_id").asc()], limit)
+    return ranked.select(*by, "rank", "segment_id", "score_h3")
 
 
 def clamp_limit(limit: int | None) -> int:
@@ -364,8 +356,8 @@ def clamp_limit(limit: int | None) -> int:
     return min(int(limit), 5000)
 
 
-def top_segments(spark: SparkSession, root: str, limit: int | None = 300) -> DataFrame:
-    return top_segments_of(Workspace(spark, root).scoped(), clamp_limit(limit))
+def top_segments(spark: SparkSession, root: str, limit: int | None = 300, scope: Scope = Scope()) -> DataFrame:
+    return top_segments_of(Workspace(spark, root).scoped(scope), clamp_limit(limit))
 
 
 def decimal_label(x, scale: int = 4):
@@ -411,16 +403,16 @@ def profile_series(scoped: DataFrame, scoped_all_grades: DataFrame, failures: Da
     return head.unionByName(body).unionByName(tail)
 
 
-def scope_profile(spark: SparkSession, root: str) -> DataFrame:
+def scope_profile(spark: SparkSession, root: str, scope: Scope = Scope()) -> DataFrame:
     ws = Workspace(spark, root)
-    return profile_series(ws.scoped(), ws.scoped(Scope(ignore_grades=True)), ws.failures, ws.groups())
+    return profile_series(ws.scoped(scope), ws.scoped(scope.without_grades()), ws.failures, ws.groups(scope))
 
 
-def profile_highlights(spark: SparkSession, root: str) -> DataFrame:
+def profile_highlights(spark: SparkSession, root: str, scope: Scope = Scope()) -> DataFrame:
     """Modal grade, top materials, first and last decade and ten-year failures per network."""
     ws = Workspace(spark, root)
-    scoped, groups, by = ws.scoped(), ws.groups(), ["network_id"]
-    hist = reports.grade_histogram(ws.scoped(Scope(ignore_grades=True)), groups, by)
+    scoped, groups, by = ws.scoped(scope), ws.groups(scope), ["network_id"]
+    hist = reports.grade_histogram(ws.scoped(scope.without_grades()), groups, by)
     modal = hist.filter(F.col("n_segments") > 0).groupBy(*by).agg(
         F.min_by("grade", F.struct((-F.col("n_segments")).alias("n"), F.col("grade").alias("g"))).alias(
             "modal_grade")

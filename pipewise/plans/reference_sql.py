@@ -226,8 +226,7 @@ SELECT network_id, segment_id, material_family, material, diameter_mm, length_m,
     WHEN 5 THEN 'critical' ELSE 'unscored' END AS grade_label
 FROM enriched"""
 
-SEGMENT_LOOKUP = ENRICHED + """
-SELECT network_id, segment_id, grade_h3, score_h3, renewal_cost FROM enriched
+SEGMENT_LOOKUP = SEGMENT_CARD + """
 WHERE (network_id, segment_id) IN (SELECT (network_id, segment_id) FROM failures)"""
 
 CONTRACT_VIOLATIONS = ENRICHED + """
@@ -562,6 +561,34 @@ SELECT network_id, count(*) FILTER (WHERE y > 0)::BIGINT AS n_failed_segments,
   CASE WHEN count(*) FILTER (WHERE y > 0) >= 500 THEN 'isotonic' ELSE 'platt' END AS method
 FROM labels GROUP BY network_id"""
 
+OBSERVED_FAILURE_RATES = PLAIN + """,
+observed AS (
+  SELECT network_id, segment_id, material, year, length_m / 1000.0e0 AS km,
+    (floor((year - install_year) / 10.0e0) * 10)::INT AS age_band,
+    CASE WHEN diameter_mm IS NULL THEN 'unknown' WHEN diameter_mm < 80 THEN 'small'
+         WHEN diameter_mm >= 300 THEN 'large' ELSE 'medium' END AS diameter_class
+  FROM conformed, range(2005, 2025) t(year)
+  WHERE material IS NOT NULL AND length_m IS NOT NULL AND year >= install_year
+)
+SELECT network_id, material, age_band, diameter_class, sum(km) AS km_years, coalesce(sum(n), 0)::BIGINT AS n_failures,
+  CASE WHEN sum(km) <> 0 THEN coalesce(sum(n), 0) / sum(km) END AS rate
+FROM observed o LEFT JOIN (SELECT network_id, segment_id, event_year AS year, count(*) AS n FROM failures GROUP BY ALL) f
+  USING (network_id, segment_id, year)
+GROUP BY ALL"""
+
+REPAIRED_FAILURE_LOG = """WITH known AS (SELECT DISTINCT network_id, segment_id FROM pipe_segments),
+loose AS (
+  SELECT network_id, lower(trim(segment_id, ' ')) AS loose, min(segment_id) AS only_id
+  FROM known GROUP BY ALL HAVING count(*) = 1
+)
+SELECT f.network_id, coalesce(k.segment_id, l.only_id) AS segment_id, event_year, day_of_year,
+  lower(trim(event_type, ' ')) AS event_type, recorded_at, count(*) AS n_entries
+FROM pipe_failures f
+LEFT JOIN known k ON k.network_id = f.network_id AND k.segment_id = f.segment_id
+LEFT JOIN loose l ON l.network_id = f.network_id AND l.loose = lower(trim(f.segment_id, ' '))
+WHERE coalesce(k.segment_id, l.only_id) IS NOT NULL
+GROUP BY ALL"""
+
 # ---------------------------------------------------------------- planning requests
 
 REQUEST_SCOPES = f""",

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from pipewise.operators.ordering import group_quantiles, rank_within
+from pipewise.operators.ordering import group_quantiles, rank_within, top_within
 from pipewise.operators.renewal import budget_selection
 
 
@@ -84,3 +84,41 @@ def test_results_do_not_depend_on_the_input_partitioning(spark):
         outcomes.append((ranks, chosen))
     assert outcomes[0] == outcomes[1] == outcomes[2]
     assert len(outcomes[0][0]) == 800 and outcomes[0][1]
+
+
+def _jobs_of(spark, name, ranked, budgets):
+    spark.sparkContext.setJobGroup(name, name)
+    picks = [r["rank"] for r in budget_selection(ranked, budgets).orderBy("pick_order").collect()]
+    jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup(name))
+    spark.sparkContext.setJobGroup("other", "other")
+    return picks, jobs
+
+
+def test_alternating_cheap_and_dear_segments_need_no_more_jobs(spark):
+    # Each dear segment just no longer fits once the cheap one before it was taken.
+    hard, left = [], 100_000.0
+    for _ in range(700):
+        hard += [10.0, left - 5]
+        left -= 10
+    budgets = spark.createDataFrame([("n", 100_000.0)], "network_id string, budget double")
+    jobs = []
+    for name, costs in (("hard", hard), ("easy", [200.0] * len(hard))):
+        ranked = spark.createDataFrame([("n", i + 1, f"s{i:05d}", c) for i, c in enumerate(costs)],
+                                       "network_id string, rank long, segment_id string, cost double")
+        picks, n = _jobs_of(spark, name, ranked, budgets)
+        assert picks == _walk(costs, 100_000.0)
+        jobs.append(n)
+    assert jobs[0] <= jobs[1] + 5
+
+
+def test_only_the_first_rows_of_a_group_are_moved(spark):
+    rng = random.Random(2)
+    rows = [("hot" if rng.random() < 0.7 else "cold", f"s{i:05d}", rng.choice([None, rng.random()])) for i in range(4000)]
+    df = spark.createDataFrame(rows, "g string, id string, k double").repartition(5)
+    order = [F.col("k").desc_nulls_last(), F.col("id").asc()]
+    for most in (7, 1500):
+        got = top_within(df, ["g"], order, most)
+        want = df.withColumn("rank", F.row_number().over(Window.partitionBy("g").orderBy(*order))).filter(F.col("rank") <= most)
+        assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+    plan = top_within(df, ["g"], order, 7)._jdf.queryExecution().executedPlan().toString()
+    assert "WindowGroupLimit" in plan and "Partial" in plan
