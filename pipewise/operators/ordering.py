@@ -88,33 +88,41 @@ def top_within(df: DataFrame, by: list[str], order: list[Column], most: int, lim
         return materialize(ranked)
 
 
+SMALL_GROUP = 10_000  # ranked as a whole
+AROUND = 5e-4  # share of a larger group ranked on either side of a quantile; the sketch is off by a fifth of it at most
+
+
 def group_quantiles(df: DataFrame, by: list[str], value: str, qs: tuple, prefix: str = "q") -> DataFrame:
     """Exact linearly interpolated quantiles of ``value`` per group.
 
     Position q*(n-1) between order statistics, as pandas ``quantile`` and
-    DuckDB ``quantile_cont``.  Equal values are first collapsed with their
-    multiplicity, so a value shared by many rows costs one row; the ranked
-    distinct values then give the order statistics on either side of each
-    position.  Nulls are ignored.  Output: one row per group with
-    ``{prefix}0 .. {prefix}k`` and the count ``n``.
+    DuckDB ``quantile_cont``.  A mergeable sketch first brackets every quantile; then
+    values below the bracket are only counted, and the few inside are ranked, equal ones
+    as one row with their multiplicity.  Nothing is sorted as a whole.  Nulls are ignored.  Output: one
+    row per group with ``{prefix}0 .. {prefix}k`` and the count ``n``.
     """
-    distinct = (
-        df.filter(F.col(value).isNotNull())
-        .groupBy(*by, value)
-        .agg(F.count(F.lit(1)).alias("__mult"))
-    )
-    ranked = rank_within(distinct, by, [F.col(value).asc()], sums={"__cum": F.col("__mult")}, rank_col="__r")
-    sizes = distinct.groupBy(*by).agg(F.sum("__mult").alias("n"))
-    with_n = ranked.join(sizes, by)
-    cum = F.col("__cum").cast("long")
-    start = cum - F.col("__mult")  # 0-based position of the first copy
+    v, places = F.col(value), range(len(qs))
+    rows = df.filter(v.isNotNull()).select(*by, value)
+    edges = [max(0.0, q - AROUND) for q in qs] + [min(1.0, q + AROUND) for q in qs]
+    sketch = rows.groupBy(*by).agg(F.count(F.lit(1)).alias("n"), F.min(v).alias("__min"), F.max(v).alias("__max"),
+                                   F.percentile_approx(v, edges, 10_000).alias("__edges"))
+    edge = lambda i, end: F.when(F.col("n") <= SMALL_GROUP, F.col(end)).otherwise(F.col("__edges")[i])
+    brackets = materialize(sketch.select(
+        *by, "n", *[edge(i, "__min").alias(f"__from{i}") for i in places], *[edge(len(qs) + i, "__max").alias(f"__to{i}") for i in places]))
+    placed = rows.join(brackets, by)
+    below = placed.groupBy(*by, "n").agg(*[F.count_if(v < F.col(f"__from{i}")).alias(f"__below{i}") for i in places])
+    inside = F.array_compact(F.array(*[F.when(v.between(F.col(f"__from{i}"), F.col(f"__to{i}")), F.lit(i)) for i in places]))
+    ranked = placed.select(*by, value, F.explode(inside).alias("__i")).groupBy(*by, "__i", value).agg(F.count(F.lit(1)).alias("__mult"))
+    up_to = Window.partitionBy(*by, "__i").orderBy(v).rowsBetween(Window.unboundedPreceding, 0)
+    ranked = ranked.withColumn("__end", F.sum("__mult").over(up_to)).join(below, by)
     aggs = []
     for i, q in enumerate(qs):
         pos = F.lit(float(q)) * (F.col("n") - 1)
-        lo, hi = F.floor(pos), F.ceil(pos)
-        aggs.append(F.max(F.when((start <= lo) & (lo < cum), F.col(value))).alias(f"__lo{i}"))
-        aggs.append(F.max(F.when((start <= hi) & (hi < cum), F.col(value))).alias(f"__hi{i}"))
-    picked = with_n.groupBy(*by, "n").agg(*aggs)
+        end = F.col("__end") + F.col(f"__below{i}")
+        for name, at in (("lo", F.floor(pos)), ("hi", F.ceil(pos))):
+            here = (F.col("__i") == i) & (end - F.col("__mult") <= at) & (at < end)
+            aggs.append(F.max(F.when(here, v)).alias(f"__{name}{i}"))
+    picked = ranked.groupBy(*by, "n").agg(*aggs)
     cols = []
     for i, q in enumerate(qs):
         pos = F.lit(float(q)) * (F.col("n") - 1)

@@ -30,7 +30,8 @@ def test_rank_within_equals_a_plain_window(spark):
 
 def test_quantiles_match_numpy(spark):
     rng = np.random.default_rng(3)
-    vals = {"a": rng.random(101).round(2), "b": np.repeat([0.0, 1.0], [70, 3]), "c": np.array([0.3])}
+    vals = {"a": rng.random(101).round(2), "b": np.repeat([0.0, 1.0], [70, 3]), "c": np.array([0.3]), "d": rng.random(4),
+            "large": rng.random(60_001), "ties": np.concatenate([np.zeros(20_000), rng.random(9_999).round(3)]), "edge": rng.normal(size=10_001)}
     rows = [(g, float(v)) for g, vs in vals.items() for v in vs]
     q = group_quantiles(spark.createDataFrame(rows, "g string, v double"), ["g"], "v", (0.5, 0.75, 0.9, 0.97))
     for r in q.collect():
