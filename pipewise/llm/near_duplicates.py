@@ -39,7 +39,7 @@ _MIX = np.uint64(0x9E3779B97F4A7C15)
 class Shingler:
     """Texts to 64-bit shingle hashes; word hashes are remembered."""
 
-    def __init__(self, remembered: int = 1_000_000):
+    def __init__(self, remembered: int = 250_000):
         self.known: dict[str, int] = {}
         self.remembered = remembered
 
@@ -173,7 +173,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     ``class_id`` is the smallest id among the documents connected by
     similarities of 0.8 or more, ``n_links`` the number of other documents that
     the document itself is that similar to, copies included.  ``text_hash`` tells rows of
-    one id apart.  Null texts are empty texts; an id of null can only represent
+    one id apart, and ``component`` classes of one id.  Null texts are empty texts; an id of null can only represent
     a class of such ids.
     """
 
@@ -240,21 +240,32 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         .withColumn("component", F.coalesce("component", "node"))
     )
     ids = classed.groupBy("component").agg(F.min("first").alias("class_id"))
-    result = classed.join(ids, "component").select("key", "class_id", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"))
-    return signed.select("doc_id", "text_hash", "key").join(result, "key").select("doc_id", "class_id", "n_links", "text_hash")
+    result = classed.join(ids, "component").select("key", "component", "class_id", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"))
+    return signed.select("doc_id", "text_hash", "key").join(result, "key").select("doc_id", "class_id", "n_links", "text_hash", "component")
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
-    """One document of each class: the one with the smallest id.  All columns are kept."""
-    row = lambda text_hash: F.concat_ws(":", F.coalesce(F.col("doc_id").cast("string"), F.lit("")), text_hash)
-    first = (
-        near_duplicates(docs).filter(F.col("doc_id").eqNullSafe(F.col("class_id")))
-        .select(row(F.col("text_hash")).alias("__row"))
-    )
-    return (
-        docs.withColumn("__row", row(F.xxhash64("text"))).join(first, "__row", "left_semi")
-        .dropDuplicates(["__row"]).drop("__row")
-    )
+    """One document of each class: the one with the smallest id, null ids last.  All columns are kept.
+
+    The decision is made on ids and hashes.  Texts are only moved where a row
+    occurs twice, or where too many rows are left out for their ids to be sent around.
+    """
+    rows = stored(near_duplicates(docs).select("doc_id", "text_hash", "component"))
+    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")
+    first = rows.groupBy("component").agg(F.min(place).alias("first"))
+    out = stored(rows.join(first, "component").filter(~place.eqNullSafe(F.col("first"))).select("doc_id", "text_hash").distinct())
+    repeated = stored(rows.groupBy("doc_id", "text_hash").count().filter("count > 1").select("doc_id", "text_hash"))
+
+    def among(listed: DataFrame, how: str, of: DataFrame) -> DataFrame:
+        listed = small_side(listed.toDF("listed_id", "listed_hash"), 2_000_000)
+        same = of["doc_id"].cast("long").eqNullSafe(listed["listed_id"]) & (F.xxhash64(of["text"]) == listed["listed_hash"])
+        return of.join(listed, same, how)
+
+    kept = among(out, "left_anti", docs)
+    if not repeated.limit(1).count():
+        return kept
+    twice = among(repeated, "left_semi", kept).withColumn("__hash", F.xxhash64("text")).dropDuplicates(["doc_id", "__hash"]).drop("__hash")
+    return among(repeated, "left_anti", kept).unionByName(twice)
 
 
 def document_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
