@@ -25,8 +25,8 @@ def _uniform(bits: Column, low: int, width: int) -> Column:
     return (part + F.lit(0.5)) * F.lit(2.0 ** -width)
 
 
-def sample_costs(word_hash: Column, weights: list[Column], place: int) -> list[Column]:
-    """Logarithm of the word's cost at one place for each weight; null for a weight of 0.
+def sample_cost(word_hash: Column, log_weight: Column, place: int) -> Column:
+    """Logarithm of the word's cost at one place.
 
     With r, c of gamma(2, 1) and b uniform: level = floor(ln w / r + b),
     cost = c / exp(r (level - b) + r).
@@ -35,23 +35,29 @@ def sample_costs(word_hash: Column, weights: list[Column], place: int) -> list[C
     r = -F.log(_uniform(one, 0, 21) * _uniform(one, 21, 21))
     b = _uniform(one, 42, 21)
     log_c = F.log(-F.log(_uniform(two, 0, 31) * _uniform(two, 31, 31)))
-    return [log_c - r * (F.floor(F.log(w) / r + b) - b + F.lit(1.0)) for w in weights]
+    return log_c - r * (F.floor(log_weight / r + b) - b + F.lit(1.0))
 
 
 def fingerprints(words: DataFrame, by: list[str], weights: list[str], places: int = PLACES) -> DataFrame:
-    """Fingerprints of weighted word sets: one row per ``by``, one column per weight.
+    """Fingerprints of two weighted word sets: one row per ``by``, one column for each of the two ``weights``.
 
-    ``words`` holds ``by``, ``h`` (hash of the word) and the weights.  A place
+    ``words`` holds ``by``, ``h`` (hash of the word) and the weights, null for words
+    that a set lacks.  Words of equal weight in both are drawn once.  A place
     becomes four hexadecimal digits; an empty set has the places ``0000``.
     """
-    costs = [sample_costs(F.col("h"), [F.col(w) for w in weights], k) for k in range(places)]
-    least = words.groupBy(*by).agg(*[F.min(c).alias(f"{w}_{k}") for k, row in enumerate(costs) for w, c in zip(weights, row)])
+    one, other = map(F.col, weights)
+    side = lambda number, weight: F.struct(F.lit(number).alias("side"), F.log(weight).alias("log_w"))
+    drawn = words.select(*by, "h", F.explode(F.when(one.eqNullSafe(other), F.array(side(2, one))).otherwise(
+        F.array(side(0, one), side(1, other)))).alias("x")).select(*by, "h", "x.*").filter("log_w IS NOT NULL")
+    least = drawn.groupBy(*by, "side").agg(*[F.min(sample_cost(F.col("h"), F.col("log_w"), k)).alias(f"p{k}") for k in range(places)])
+    joined = least.groupBy(*by).agg(*[F.min(F.when(F.col("side") != 1 - s, F.col(f"p{k}"))).alias(f"{w}_{k}")
+                                     for s, w in enumerate(weights) for k in range(places)])
 
     def digits(column: str) -> Column:
         value = F.xxhash64(column).bitwiseAND(F.lit(0xFFFF))
         return F.when(F.col(column).isNull(), "0000").otherwise(F.lpad(F.lower(F.hex(value)), 4, "0"))
 
-    return least.select(*by, *[F.concat(*[digits(f"{w}_{k}") for k in range(places)]).alias(w) for w in weights])
+    return joined.select(*by, *[F.concat(*[digits(f"{w}_{k}") for k in range(places)]).alias(w) for w in weights])
 
 
 def likeness(one: Column, other: Column, places: int = PLACES) -> Column:
