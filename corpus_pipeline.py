@@ -11,17 +11,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pipewise.llm import bpe, decontamination, near_duplicates, pii, toxicity
-from pipewise.llm.tables import read, stored
+from pipewise.llm.tables import read, small_batches, stored
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents with a toxicity score of 0.5 or more."""
+    small_batches(spark)
     lexicon = toxicity.train_lexicon(spark, sf_dir)
     return docs.filter(toxicity.score(F.col("text"), lexicon) < 0.5)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
+    small_batches(spark)
     return near_duplicates.without_near_duplicates(docs)
 
 
@@ -32,11 +34,13 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put the kind of personal data in its place; ``n_chars`` follows the text."""
+    small_batches(spark)
     return docs.withColumn("text", pii.redacted(F.col("text"), pii.train(docs))).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add ``token_ids`` (little-endian 32-bit integers) and ``n_tokens``; columns of these names are replaced."""
+    small_batches(spark)
     ids = docs.withColumn("token_ids", bpe.encoded(F.col("text"), bpe.vocabulary(spark)))
     return ids.withColumn("n_tokens", F.floor(F.octet_length("token_ids") / 4).cast("long"))
 

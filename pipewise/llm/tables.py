@@ -7,6 +7,16 @@ from pyspark.sql import functions as F
 
 from pipewise.session import checkpoint_dir
 
+
+def small_batches(spark: SparkSession, size: str = "4m") -> None:
+    """Let the session hand rows to Python workers in batches of about ``size``.
+
+    Spark's own bound of 64 MB is held several times over, by the executor and
+    by each of its workers; whole texts reach it.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", size)
+
+
 def read(spark: SparkSession, root: str, table: str) -> DataFrame:
     """One table of a corpus folder."""
     return spark.read.parquet(f"{root}/{table}.parquet")
