@@ -101,6 +101,34 @@ def test_fewer_groups_are_cut_than_there_are_shards(spark, sizes):
         assert spread.max() == 1
 
 
+def cut_pairs(rows, shard):
+    """Pairs of linked rows in different shards."""
+    pairs = lambda sizes: sum(n * (n - 1) // 2 for n in sizes)
+    return pairs(rows.groupby("link").size()) - pairs(rows.groupby(["link", shard]).size())
+
+
+@pytest.mark.parametrize("alone", [0, 7, 400])
+def test_linked_groups_move_together_and_no_more_links_are_cut(spark, alone, monkeypatch):
+    pick = random.Random(alone)
+    groups = [(f"text {g}", f"opening {pick.randrange(60)}", pick.choice([1, 1, 1, 2, 3, 9])) for g in range(300)]
+    groups += [(f"alone {g}", f"alone {g}", 1) for g in range(alone)]
+    rows = [(g, link) for g, link, size in groups for _ in range(size)]
+    docs = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, g string, link string")
+    got = sharding.shard_rows(docs).toPandas()
+    monkeypatch.setattr(sharding, "propagate", lambda pieces, free: pieces)
+    start = sharding.shard_rows(docs).toPandas()
+    assert cut_pairs(got, "shard") < cut_pairs(start, "shard")
+    assert cut_pairs(got.assign(link=got["g"]), "shard") <= cut_pairs(start.assign(link=start["g"]), "shard")
+    for result in (got, start):
+        slots = result.groupby("shard")["slot"].apply(sorted)
+        assert len(result) == len(rows) and all(s == list(range(len(s))) for s in slots)
+        assert max(map(len, slots)) - min(map(len, slots)) <= 1
+
+
+def test_full_shards_exchange_pieces_of_one_size():
+    assert sharding.admitted({(0, 1, 2): 5, (1, 0, 2): 3, (0, 2, 1): 4}, [0, 0, 1]) == {(0, 1, 2): 3, (1, 0, 2): 3, (0, 2, 1): 1}
+
+
 def test_likeness_follows_the_share_of_common_words(spark, odd):
     rows = fingerprints.document_fingerprints(spark, odd[0]).filter("doc_id >= 20").collect()
     assert len({r["fingerprint"] for r in rows}) == 1
