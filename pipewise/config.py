@@ -107,17 +107,9 @@ class RenewalParams:
 
 @dataclass(frozen=True)
 class ModelParams:
-    """Settings of the Poisson boosted-tree failure model."""
-
-    n_trees: int = 200
-    max_depth: int = 4
-    learning_rate: float = 0.08
-    row_sample: float = 0.9
-    col_sample: float = 0.9
-    reg_lambda: float = 1.0
-    min_child_weight: float = 1.0
-    max_delta_step: float = 0.7
-    n_bins: int = 16
+    """Settings of the Poisson regression of failures; ``penalty`` draws its slopes towards zero."""
+
+    penalty: float = 1.0
     n_folds: int = 3
     seed: int = 42
     prior_km: float = 20.0

@@ -9,17 +9,15 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pipewise.config import ModelParams
-from pipewise.operators import boosting, calibration, features
-from pipewise.operators.boosting import FEATURES, FINAL, Forest
+from pipewise.operators import calibration, features
 from pipewise.operators.capture import length_capture_at
 from pipewise.operators.enrich import attach_scores
-from pipewise.operators.explain import attributions, sample_rows
+from pipewise.operators.explain import importances, sample_rows
+from pipewise.operators.rate_model import FEATURES, fit_rates, fold_of, score_rows
 from pipewise.plans.context import Workspace
 from pipewise.session import materialize
 
@@ -48,7 +46,7 @@ def training_rows(ws: Workspace, cutoffs: list[int], horizon: int, params: Model
     labels = features.horizon_labels(ws.segments, ws.failures, cutoffs, horizon)
     out = rows.join(labels.drop("length_m") if "length_m" in labels.columns else labels, [*KEY, "obs_year"])
     out = out.filter(F.col("exposure").isNotNull())
-    return out.withColumn("fold", boosting.fold_of(params.seed, params.n_folds))
+    return out.withColumn("fold", fold_of(params.seed, params.n_folds))
 
 
 def p_raw(log_rate: str = "log_rate", exposure: str = "exposure"):
@@ -58,7 +56,7 @@ def p_raw(log_rate: str = "log_rate", exposure: str = "exposure"):
 
 @dataclass
 class FittedModel:
-    forest: Forest
+    rates: DataFrame
     train: DataFrame
     oof: DataFrame
     choice: DataFrame
@@ -79,13 +77,11 @@ class FittedModel:
         return res.withColumn(out, F.coalesce(value, F.col(p))).drop("method", "__platt", "__iso")
 
 
-def fit_model(ws: Workspace, cutoffs: list[int], horizon: int = HORIZON, params: ModelParams = ModelParams(),
-              n_trees: int | None = None) -> FittedModel:
+def fit_model(ws: Workspace, cutoffs: list[int], horizon: int = HORIZON, params: ModelParams = ModelParams()) -> FittedModel:
     """Fit final and out-of-fold models and the calibrator for every (network, cutoff)."""
     train = materialize(training_rows(ws, cutoffs, horizon, params))
-    trees = boosting.fit_forest(train, params, n_trees or params.n_trees)
-    forest = Forest.from_frame(trees)
-    oof = boosting.score_rows(train, forest, model_col="fold").withColumn("p_raw", p_raw())
+    rates = fit_rates(train, params)
+    oof = score_rows(train, rates, F.col("fold")).withColumn("p_raw", p_raw())
     oof = materialize(oof.select(*KEY, "cutoff", "fold", "p_raw", "failed", "y", "exposure", *FEATURES))
     choice = materialize(calibration_choice_of(train, params))
     has_isotonic = choice.filter(F.col("method") == "isotonic").limit(1).count() > 0
@@ -95,7 +91,7 @@ def fit_model(ws: Workspace, cutoffs: list[int], horizon: int = HORIZON, params:
     knots = calibration.isotonic_fit(iso_points, GROUP)
     if has_isotonic:
         knots = materialize(knots)
-    return FittedModel(forest, train, oof, choice, materialize(platt), knots, has_isotonic)
+    return FittedModel(rates, train, oof, choice, materialize(platt), knots, has_isotonic)
 
 
 def calibration_choice_of(labels: DataFrame, params: ModelParams = ModelParams(), by: list[str] = GROUP) -> DataFrame:
@@ -109,7 +105,7 @@ def score_horizons(model: FittedModel, ws: Workspace, cutoff: int, year: int, ho
                    params: ModelParams = ModelParams()) -> DataFrame:
     """Calibrated probability per segment with a length, for each horizon (long form)."""
     rows = feature_rows(ws, [(cutoff, year)], params.prior_km).filter(F.col("length_m").isNotNull())
-    scored = boosting.score_rows(rows, model.forest)
+    scored = score_rows(rows, model.rates)
     long = scored.select(*KEY, "cutoff", "length_m", "log_rate",
                          F.explode(F.array(*[F.lit(h) for h in horizons])).alias("horizon"))
     long = long.withColumn("exposure", F.col("length_m") / 1000.0 * F.col("horizon")).withColumn("p_raw", p_raw())
@@ -165,13 +161,12 @@ def platt_calibration(spark: SparkSession, root: str) -> DataFrame:
 def isotonic_calibration(spark: SparkSession, root: str) -> DataFrame:
     rows = _score_outcomes(Workspace(spark, root))
     knots = calibration.isotonic_fit(calibration.outcome_points(rows, ["network_id"]), ["network_id"])
-    fitted = rows.join(knots.select("network_id", "p", F.col("value").alias("calibrated")), ["network_id", "p"])
-    return fitted.select(*KEY, "calibrated")
+    return calibration.isotonic_apply(rows, knots, ["network_id"], "p", "calibrated").select(*KEY, "calibrated")
 
 
 def poisson_rate_model(spark: SparkSession, root: str) -> DataFrame:
     model = fit_model(Workspace(spark, root), [TRAIN_YEAR])
-    scored = boosting.score_rows(model.train, model.forest)
+    scored = score_rows(model.train, model.rates)
     return scored.select(*KEY, F.exp("log_rate").alias("rate"))
 
 
@@ -215,16 +210,7 @@ def multi_horizon_scores(spark: SparkSession, root: str) -> DataFrame:
 
 def importance_of(model: FittedModel, n_rows: int = 2000, seed: int = 42) -> DataFrame:
     sample = sample_rows(model.train.select(*KEY, "cutoff", *FEATURES), GROUP, n_rows, seed)
-    phi = attributions(sample, model.forest)
-    long = phi.select(
-        "network_id", "cutoff",
-        F.explode(F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f"phi_{f}").alias("phi"))
-                            for f in FEATURES])).alias("a"),
-    )
-    imp = long.groupBy("network_id", "cutoff", "a.feature").agg(F.avg(F.abs("a.phi")).alias("importance"))
-    from pyspark.sql import Window
-    w = Window.partitionBy("network_id", "cutoff").orderBy(F.col("importance").desc(), F.col("feature"))
-    return imp.withColumn("rank", F.row_number().over(w).cast("int"))
+    return importances(sample, model.rates, GROUP)
 
 
 def feature_importance(spark: SparkSession, root: str) -> DataFrame:
@@ -232,10 +218,10 @@ def feature_importance(spark: SparkSession, root: str) -> DataFrame:
     return importance_of(model).select("network_id", "feature", "importance", "rank")
 
 
-def backtest_of(ws: Workspace, years=BACKTEST_YEARS, horizon: int = HORIZON, n_trees: int = 120,
+def backtest_of(ws: Workspace, years=BACKTEST_YEARS, horizon: int = HORIZON,
                 params: ModelParams = ModelParams()) -> DataFrame:
     cutoffs = [y - horizon for y in years]
-    model = fit_model(ws, cutoffs, horizon, params, n_trees)
+    model = fit_model(ws, cutoffs, horizon, params)
     parts = None
     for c, y in zip(cutoffs, years):
         p = score_horizons(model, ws, c, y, (horizon,), params).select(*KEY, "cutoff", "p")

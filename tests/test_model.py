@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from pipewise import schemas
 from pipewise.config import ModelParams
-from pipewise.operators import boosting, calibration, explain, features
+from pipewise.operators import calibration, features, newton, rate_model
 
 
 def _network(spark, n=400, seed=0):
@@ -51,57 +51,77 @@ def fitted(spark):
     f = features.rate_encoding_apply(f, features.rate_encoding_fit(seg, fails, [2018]))
     lab = features.horizon_labels(seg, fails, [2018], 3)
     rows = f.join(lab, ["network_id", "segment_id", "obs_year"]).withColumn("cutoff", F.lit(2018))
-    params = ModelParams(n_trees=30)
-    trees = boosting.fit_forest(rows, params, 30)
-    return rows, boosting.Forest.from_frame(trees)
+    rows = rows.withColumn("fold", rate_model.fold_of(42, 3))
+    return rows, rate_model.fit_rates(rows, ModelParams())
 
 
 def test_model_matches_the_failure_total_and_scores_positive_rates(fitted):
-    rows, forest = fitted
-    s = boosting.score_rows(rows, forest).select(
+    rows, rates = fitted
+    s = rate_model.score_rows(rows, rates).select(
         F.sum(F.col("exposure") * F.exp("log_rate")).alias("mu"), F.sum("y").alias("y"),
         F.min("log_rate").alias("lo")).first()
-    assert abs(s["mu"] - s["y"]) <= 0.1 * s["y"]
+    assert abs(s["mu"] - s["y"]) <= 1e-4 * s["y"]
     assert np.isfinite(s["lo"])
 
 
 def test_probability_grows_with_exposure(fitted):
-    rows, forest = fitted
-    scored = boosting.score_rows(rows.limit(50), forest).toPandas()
+    rows, rates = fitted
+    scored = rate_model.score_rows(rows.limit(50), rates).toPandas()
     p = [1 - np.exp(-(scored["length_m"] / 1000 * h) * np.exp(scored["log_rate"])) for h in (1, 3, 5)]
     assert ((p[0] <= p[1]) & (p[1] <= p[2]) & (p[0] >= 0) & (p[2] < 1)).all()
 
 
-def test_attributions_add_up(fitted):
-    rows, forest = fitted
-    phi = explain.attributions(rows.limit(40), forest).toPandas()
-    scored = boosting.score_rows(rows.limit(40), forest).toPandas()
-    m = phi.merge(scored[["segment_id", "log_rate"]], on="segment_id")
-    total = m[[c for c in m.columns if c.startswith("phi_")]].sum(axis=1) + m["expected"]
-    assert np.allclose(total, m["log_rate"], atol=1e-9)
-
-
-def test_scoring_in_network_chunks_equals_one_pass(fitted):
-    rows, forest = fitted
-    net = rows.select("network_id").first()[0]
-    # A second network with the same trees, and one with no model at all.
-    twin = {(("T2",) + k[1:]): v for k, v in forest.models.items() if k[0] == net}
-    both = boosting.Forest({**forest.models, **twin})
-    sample = rows.orderBy("segment_id").limit(60)
-    many = sample.unionByName(sample.withColumn("network_id", F.lit("T2"))).unionByName(
-        sample.withColumn("network_id", F.lit("T3")))
-    assert len(boosting.network_chunks(both.models, max_nodes=1)) == 2
-    one = boosting.score_rows(many, both).toPandas()
-    chunked = boosting.score_rows(many, both, max_nodes=1).toPandas()
-    key = ["network_id", "segment_id"]
-    a, b = one.sort_values(key).reset_index(drop=True), chunked.sort_values(key).reset_index(drop=True)
-    assert len(a) == len(b) == 180
-    assert np.allclose(a["log_rate"], b["log_rate"], equal_nan=True)
-    assert a.loc[a["network_id"] == "T3", "log_rate"].isna().all()
-    phi_one = explain.attributions(many, both).toPandas().sort_values(key).reset_index(drop=True)
-    phi_chunked = explain.attributions(many, both, max_nodes=1).toPandas().sort_values(key).reset_index(drop=True)
-    assert len(phi_one) == len(phi_chunked) == 120
-    assert np.allclose(phi_one["output"], phi_chunked["output"])
+def test_effects_add_up_and_average_to_nothing(fitted):
+    rows, rates = fitted
+    scored = rate_model.score_rows(rows, rates, effects=True).toPandas()
+    effects = scored[[f"phi_{f}" for f in rate_model.FEATURES]]
+    assert np.allclose(effects.sum(axis=1) + scored["expected"], scored["log_rate"], atol=1e-9)
+    assert np.allclose(effects.mean(), 0, atol=1e-9)
+
+
+def test_unknown_inputs_add_nothing_and_networks_without_a_model_get_no_rate(fitted):
+    rows, rates = fitted
+    one = rows.orderBy("segment_id").limit(1)
+    blank = one.select(*[F.lit(None).cast(t).alias(c) if c in rate_model.FEATURES else F.col(c) for c, t in one.dtypes])
+    r = rate_model.score_rows(blank, rates, effects=True).first()
+    assert r["log_rate"] == r["expected"] and all(r[f"phi_{f}"] == 0 for f in rate_model.FEATURES)
+    assert rate_model.score_rows(one.withColumn("network_id", F.lit("other")), rates).first()["log_rate"] is None
+
+
+def test_fold_models_never_see_their_held_out_fold(fitted):
+    rows, rates = fitted
+    changed = rows.withColumn("y", F.when(F.col("fold") == 1, F.col("y") * 5 + 3).otherwise(F.col("y")))
+    before = {r["model"]: r["beta"] for r in rates.collect()}
+    after = {r["model"]: r["beta"] for r in rate_model.fit_rates(changed, ModelParams()).collect()}
+    assert set(before) == set(after) == {rate_model.FINAL, 0, 1, 2}
+    assert np.allclose(before[1], after[1], atol=1e-6)
+    assert not np.allclose(before[0], after[0], atol=1e-2)
+
+
+def test_a_network_without_failures_gets_a_small_constant_rate(fitted):
+    rows, _ = fitted
+    quiet = rate_model.fit_rates(rows.withColumn("y", F.lit(0)), ModelParams())
+    r = rate_model.score_rows(rows, quiet).select(
+        F.sum(F.col("exposure") * F.exp("log_rate")).alias("mu"), F.countDistinct("log_rate").alias("n")).first()
+    assert r["n"] == 1 and abs(r["mu"] - 1e-3) < 1e-6
+
+
+def test_newton_steps_reach_the_optimum_of_every_group(spark):
+    rng = np.random.default_rng(2)
+    frames, want = [], {}
+    for g, slope in (("A", 0.5), ("B", -2.0), ("C", 6.0)):
+        x, e = rng.normal(size=300), rng.uniform(0.1, 3, 300)
+        y = rng.poisson(e * np.exp(slope * x - 1)).astype(float)
+        frames.append(pd.DataFrame({"g": g, "x": [[1.0, v] for v in x.tolist()], "y": y, "weight": e}))
+        want[g] = (x, e, y)
+    rows = spark.createDataFrame(pd.concat(frames), "g string, x array<double>, y double, weight double")
+    start = rows.select("g", F.array(F.lit(0.0), F.lit(0.0)).alias("beta")).distinct()
+    for r in newton.fit_groups(rows, start, ["g"], newton.poisson, [0.0, 1.0]).collect():
+        x, e, y = want[r["g"]]
+        mean = e * np.exp(r["beta"][0] + r["beta"][1] * x)
+        # At the optimum both slopes of the penalised loss vanish.
+        assert abs((mean - y).sum()) < 1e-3 * y.sum()
+        assert abs(((mean - y) * x).sum() + r["beta"][1]) < 1e-3 * y.sum()
 
 
 def test_platt_is_the_penalised_optimum(spark):
@@ -140,65 +160,17 @@ def test_isotonic_equals_the_max_min_formula_and_interpolates(spark):
     y = rng.random(200) < p
     df = spark.createDataFrame(pd.DataFrame({"network_id": "N", "p": p, "failed": y}))
     knots = calibration.isotonic_fit(calibration.outcome_points(df, ["network_id"]), ["network_id"])
-    got = knots.orderBy("p").toPandas()
     xs, want = _isotonic_brute(p, y.astype(float))
-    assert np.allclose(got["p"], xs) and np.allclose(got["value"], want, atol=1e-12)
-    new = spark.createDataFrame(pd.DataFrame({"network_id": "N", "q": [0.0, 0.5, 0.95, xs[3]]}))
+    assert knots.count() <= 2 * len(np.unique(want))
+    new = spark.createDataFrame(pd.DataFrame({"network_id": "N", "q": [0.0, 0.5, 0.95, *xs]}))
     applied = calibration.isotonic_apply(new, knots, ["network_id"], "q", "c").toPandas().sort_values("q")
+    assert len(applied) == len(xs) + 3
     assert np.allclose(applied["c"], np.interp(applied["q"], xs, want))
 
 
 def test_folds_are_reproducible_and_balanced(spark):
     df = spark.range(3000).select(F.lit("N").alias("network_id"), F.col("id").cast("string").alias("segment_id"))
-    f = df.select(boosting.fold_of(42, 3).alias("f"))
+    f = df.select(rate_model.fold_of(42, 3).alias("f"))
     counts = {r["f"]: r["count"] for r in f.groupBy("f").count().collect()}
     assert set(counts) == {0, 1, 2} and min(counts.values()) > 900
-    assert f.collect() == df.select(boosting.fold_of(42, 3).alias("f")).collect()
-
-
-def test_forest_from_frame_slices_each_tree_in_node_order():
-    rng = np.random.default_rng(1)
-    parts = []
-    for net in ("A", "B"):
-        for m in (-1, 0, 1, 2):
-            for t in range(20):
-                k = int(rng.integers(1, 8))
-                parts.append(pd.DataFrame({
-                    "network_id": net, "cutoff": 2018, "model": m, "tree": t, "node": np.arange(k)[::-1],
-                    "feature": rng.integers(-1, 5, k), "threshold": rng.random(k),
-                    "left": rng.integers(0, k, k), "right": rng.integers(0, k, k),
-                    "value": rng.random(k), "cover": rng.random(k), "base": 0.5 + m}))
-    table = pd.concat(parts).sample(frac=1, random_state=3)
-    models = boosting.Forest.from_frame(table).models
-    assert len(models) == 8
-    cols = ("feature", "threshold", "left", "right", "value", "cover")
-    for (net, cut, m), (base, trees) in models.items():
-        assert base == 0.5 + m and len(trees) == 20
-        for t, arrays in enumerate(trees):
-            want = table[(table.network_id == net) & (table.model == m) & (table.tree == t)].sort_values("node")
-            assert all(np.array_equal(a, want[c].to_numpy()) for a, c in zip(arrays, cols))
-
-
-def test_each_fold_model_never_sees_its_held_out_fold(spark):
-    params = ModelParams()
-    cells = spark.createDataFrame(
-        [(net, 2018, fold, fold, 0, 0, 0, 0, 1.0, 1.0, 1.0) for net in ("A", "B") for fold in range(3)],
-        "network_id string, cutoff int, fold int, b0 int, b1 int, b2 int, b3 int, b4 int, y double, e double, n double")
-    tagged, numbered = boosting.model_cells(cells, ["network_id", "cutoff"], params)
-    rows = tagged.select("network_id", "fold", "model", "__unit", F.spark_partition_id().alias("part")).collect()
-    seen = {}
-    for r in rows:
-        seen.setdefault((r["network_id"], r["model"]), set()).add(r["fold"])
-    for net in ("A", "B"):
-        assert seen[(net, boosting.FINAL)] == {0, 1, 2}
-        for m in range(3):
-            assert seen[(net, m)] == {0, 1, 2} - {m}
-    # Eight units, numbered 1..8, each alone in its own partition.
-    units = {r["__unit"] for r in rows}
-    assert units == set(range(1, 9))
-    part_of = {}
-    for r in rows:
-        part_of.setdefault(r["__unit"], set()).add(r["part"])
-    assert all(len(p) == 1 for p in part_of.values())
-    assert len({next(iter(p)) for p in part_of.values()}) == 8
-    numbered.unpersist()
+    assert f.collect() == df.select(rate_model.fold_of(42, 3).alias("f")).collect()

@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from frames import data_dir
-from pipewise.operators.boosting import FEATURES
+from pipewise.operators.rate_model import FEATURES
 from pipewise.plans import modelling, reads
 
 
