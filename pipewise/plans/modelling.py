@@ -8,6 +8,7 @@ by ``(network_id, cutoff)`` where ``cutoff`` is the training year.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -218,14 +219,17 @@ def feature_importance(spark: SparkSession, root: str) -> DataFrame:
     return importance_of(model).select("network_id", "feature", "importance", "rank")
 
 
-def backtest_of(ws: Workspace, years=BACKTEST_YEARS, horizon: int = HORIZON,
-                params: ModelParams = ModelParams()) -> DataFrame:
+def backtest_scores(ws: Workspace, years, horizon: int = HORIZON, params: ModelParams = ModelParams()) -> DataFrame:
+    """Probability ``p`` of a failure within ``horizon`` years of each year, from the model fitted ``horizon`` years before."""
     cutoffs = [y - horizon for y in years]
     model = fit_model(ws, cutoffs, horizon, params)
-    parts = None
-    for c, y in zip(cutoffs, years):
-        p = score_horizons(model, ws, c, y, (horizon,), params).select(*KEY, "cutoff", "p")
-        parts = p if parts is None else parts.unionByName(p)
+    parts = [score_horizons(model, ws, c, y, (horizon,), params).select(*KEY, "cutoff", "p") for c, y in zip(cutoffs, years)]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def backtest_of(ws: Workspace, years=BACKTEST_YEARS, horizon: int = HORIZON,
+                params: ModelParams = ModelParams()) -> DataFrame:
+    parts = backtest_scores(ws, years, horizon, params)
     labels = features.horizon_labels(ws.segments, ws.failures, list(years), horizon).withColumn(
         "cutoff", F.col("obs_year") - horizon)
     rows = ws.segments.select(*KEY, "length_m").join(labels.select(*KEY, "cutoff", "y"), KEY)

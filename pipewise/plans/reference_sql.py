@@ -679,3 +679,29 @@ listed AS (
   FROM req_scoped s JOIN valid v ON v.request_id = s.request_id
 )
 SELECT request_id, rank, segment_id, score_h3 FROM listed WHERE rank <= row_cap"""
+
+SOURCE_RECONCILIATION = """
+WITH inventory AS (SELECT DISTINCT network_id, segment_id FROM pipe_segments),
+src AS (
+  SELECT 'pipe_failures' AS source, network_id, segment_id FROM pipe_failures
+  UNION ALL SELECT 'subscribers', network_id, segment_id FROM subscribers
+  UNION ALL SELECT 'risk_scores', network_id, segment_id FROM risk_scores
+),
+marked AS (
+  SELECT source, network_id, (network_id, segment_id) IN (SELECT (network_id, segment_id) FROM inventory) AS here,
+         segment_id IN (SELECT segment_id FROM inventory) AS anywhere
+  FROM src
+),
+pairs AS (
+  SELECT s.source, i.network_id FROM (SELECT DISTINCT source FROM src) s, (SELECT DISTINCT network_id FROM inventory) i
+  UNION SELECT source, network_id FROM src
+)
+SELECT p.source, p.network_id,
+  (SELECT count(*) FROM marked m WHERE m.source = p.source AND m.network_id = p.network_id) AS n_rows,
+  (SELECT count(*) FROM marked m WHERE m.source = p.source AND m.network_id = p.network_id AND here) AS n_matched,
+  (SELECT count(*) FROM marked m WHERE m.source = p.source AND m.network_id = p.network_id AND NOT here AND anywhere) AS n_other_network,
+  (SELECT count(*) FROM marked m WHERE m.source = p.source AND m.network_id = p.network_id AND NOT anywhere) AS n_unknown,
+  (SELECT count(*) FROM inventory i WHERE i.network_id = p.network_id) AS n_segments,
+  (SELECT count(*) FROM inventory i WHERE i.network_id = p.network_id AND NOT EXISTS (
+     SELECT 1 FROM src s WHERE s.source = p.source AND s.network_id = i.network_id AND s.segment_id = i.segment_id)) AS n_without
+FROM pairs p"""
