@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from pipewise.session import checkpoint_dir
+from pipewise.session import small_side, stored
+
+__all__ = ["read", "small_batches", "small_side", "stored"]
 
 
 def small_batches(spark: SparkSession, size: str = "4m") -> None:
@@ -20,22 +21,3 @@ def small_batches(spark: SparkSession, size: str = "4m") -> None:
 def read(spark: SparkSession, root: str, table: str) -> DataFrame:
     """One table of a corpus folder."""
     return spark.read.parquet(f"{root}/{table}.parquet")
-
-
-def small_side(df: DataFrame, max_rows: int = 200_000) -> DataFrame:
-    """Hint a broadcast when ``df`` has been counted to be small; else leave the join to Spark.
-
-    ``df`` should be cheap to count (a checkpoint or a written table).
-    """
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
-
-
-def stored(df: DataFrame) -> DataFrame:
-    """Write ``df`` once to a new table in the shared checkpoint folder and read it from there.
-
-    For large tables that several jobs read by column; it also cuts lineage.
-    """
-    spark = df.sparkSession
-    path = f"{checkpoint_dir(spark)}/table-{spark.sql('SELECT uuid()').first()[0]}"
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
