@@ -2,7 +2,9 @@
 
 from pyspark.sql import functions as F
 
+from frames import data_dir, duck, same_rows
 from pipewise.operators import ordering, reports
+from pipewise.plans import planning, reference_sql
 
 
 def test_windows_hold_every_row_once_and_fall(spark, monkeypatch):
@@ -25,3 +27,19 @@ def test_figures_from_sums_of_parts_equal_those_of_the_whole_scope(spark):
     got = reports.kpis_of(added, groups).orderBy("network_id").collect()
     assert got == reports.scope_kpis(df, groups).orderBy("network_id").collect()
     assert got[1]["n_segments"] == 0 and got[1]["mean_age"] == 0
+
+
+def test_walks_go_on_from_window_to_window(spark, monkeypatch):
+    ranked, rank_within = [], ordering.rank_within
+
+    def counted(df, *args, **kwargs):
+        ranked.append(df.count())
+        return rank_within(df, *args, **kwargs)
+
+    monkeypatch.setattr(ordering, "FIRST_ROWS", 40)
+    monkeypatch.setattr(planning, "rank_within", counted)
+    root = data_dir("sf0.001")
+    got = planning.scenario_picks(spark, root).toPandas()
+    same, why = same_rows(got, duck(root).execute(reference_sql.SCENARIO_PICKS).df(), key=["request_id", "pick_order"])
+    assert same, why
+    assert len(ranked) > 1
