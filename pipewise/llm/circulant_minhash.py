@@ -7,8 +7,9 @@ Texts that agree in a band of coordinates are candidates.
 
 Links are confirmed on the full sets, in two passes.  The candidates of a band
 are first compared with one of them only, their hub, which settles large groups
-of copies in linear work.  Texts that stay apart from their hub are then compared
-with all texts of that band value, in blocks.
+of copies in linear work.  Texts that stay apart from a hub are then compared with
+those texts of their group that share one of their rarest shingles, as all linked
+texts do.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pipewise.llm.components import components
@@ -27,7 +28,7 @@ from pipewise.llm.tables import read, small_side, stored
 SHINGLE, PERCENT = 5, 85
 BANDS, ROWS = 32, 6  # a pair at the threshold misses all bands three times in ten million
 STEP = np.uint32(0x9E3779B1)  # one place along the ring
-BLOCK = 128
+SIZES = 32  # classes of set sizes: each is about 3 percent wide
 _RNG = np.random.default_rng(11)
 _ODD = lambda n: _RNG.integers(0, 1 << 63, n, dtype="uint64") * np.uint64(2) + np.uint64(1)
 _PLACES, _ROWS, _MIX = _ODD(SHINGLE), _ODD(ROWS), _ODD(1)[0]
@@ -93,22 +94,10 @@ def alike(common, one, other):
 
 
 def overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
-    """Number of common elements of every set on the left and on the right."""
-    sets = left + right
-    row = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
-    _, column, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    shared = count > 1
-    keep = shared[column]
-    row, column = row[keep], (np.cumsum(shared) - 1)[column[keep]]
-    order = np.argsort(column, kind="stable")
-    row, column = row[order], column[order]
-    common = np.zeros((len(left), len(right)), "float32")
-    for low in range(0, int(shared.sum()), 4096):
-        a, b = np.searchsorted(column, (low, low + 4096))
-        block = np.zeros((len(sets), 4096), "float32")
-        block[row[a:b], column[a:b] - low] = 1
-        common += block[:len(left)] @ block[len(left):].T
-    return common.astype("int64")
+    """Number of common elements of every set on the left and on the right; no set is empty."""
+    elements, starts = np.concatenate(right), np.cumsum([0, *map(len, right[:-1])])
+    shared = (s[np.minimum(np.searchsorted(s, elements), len(s) - 1)] == elements for s in left)
+    return np.array([np.add.reduceat(found, starts, dtype="int64") for found in shared])
 
 
 def _tasks(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -126,39 +115,64 @@ def _with_hubs(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         nodes, start = piece["node"].to_numpy(), 0
         if piece["task"].iloc[0] != task:
             task, hub, node, start = piece["task"].iloc[0], sets[0], nodes[0], 1
-        linked = []
-        for n, s in zip(nodes[start:], sets[start:]):
-            small, large = (s, hub) if len(s) < len(hub) else (hub, s)
-            if alike(len(small), len(small), len(large)):
-                at = np.minimum(np.searchsorted(large, small), len(large) - 1)
-                if alike(int((large[at] == small).sum()), len(s), len(hub)):
-                    linked.append(n)
-        if linked:
-            yield pd.DataFrame({"a": linked, "b": node})
-
-
-def _in_blocks(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Compare the strays of a task, which come first, with its other texts."""
-    task, strays = None, None
-    for piece in _tasks(parts):
-        if piece["task"].iloc[0] != task:
-            task, strays = piece["task"].iloc[0], []
-        is_stray = piece["stray"].to_numpy()
-        if is_stray.any():
-            strays.append(piece[is_stray])
-        others = piece[~is_stray]
-        if not len(others):
-            continue
-        mine = pd.concat(strays)
-        strays = [mine]
-        left, right = ([np.frombuffer(s, "uint64") for s in side["shingles"]] for side in (mine, others))
-        linked = alike(overlaps(left, right), np.array([[len(s)] for s in left]), np.array([len(s) for s in right]))
-        linked &= mine["label"].to_numpy()[:, None] != others["label"].to_numpy()
-        # One link to each other label is enough to join the two.
-        i, j = np.nonzero(linked)
-        found = pd.DataFrame({"a": mine["node"].to_numpy()[i], "b": others["node"].to_numpy()[j],
-                              "one": mine["label"].to_numpy()[i], "other": others["label"].to_numpy()[j]})
-        yield found.drop_duplicates(["one", "other"])[["a", "b"]]
+        if start < len(sets):
+            rest = sets[start:]
+            linked = alike(overlaps([hub], rest)[0], np.array([len(s) for s in rest]), len(hub))
+            yield pd.DataFrame({"a": nodes[start:][linked], "b": node})
+
+
+def confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The linked ones of distinct ``pairs`` (node, hub), as edges ``a``, ``b``.  Each task holds one hub and up to about 1024 others."""
+    parts = pairs.groupBy("hub").agg(F.ceil(F.count(F.lit(1)) / 1024).cast("int").alias("parts"))
+    task = F.concat_ws(":", "hub", "part")
+    leaves = pairs.join(parts, "hub").withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int"))
+    rows = (
+        leaves.select(task.alias("task"), "node", F.lit(1).alias("late"))
+        .union(parts.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).select(task, "hub", F.lit(0)))
+    )
+    return stored(rows.join(sets, "node").repartition("task").sortWithinPartitions("task", "late")
+                  .mapInPandas(_with_hubs, "a long, b long"))
+
+
+def _elements(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """One row for each shingle of a set."""
+    for part in parts:
+        sets = [np.frombuffer(s, "uint64") for s in part["shingles"]]
+        sizes = np.array([len(s) for s in sets], dtype="int64")
+        yield pd.DataFrame({"node": np.repeat(part["node"].to_numpy(), sizes), "label": np.repeat(part["label"].to_numpy(), sizes),
+                            "size": np.repeat(sizes, sizes), "shingle": np.concatenate(sets).view("int64")})
+
+
+def sharing_rare_shingles(sets: DataFrame) -> DataFrame:
+    """Pairs (node, hub) of different ``label`` among which are all linked ones.
+
+    Sets of sizes m and n are linked if they have c = 85 / 185 * (m + n) elements in common.  In any fixed order
+    of the elements, the first m - c + 1 of one and the first n - c + 1 of the other then share an element.
+    With rare elements first, texts that only have a common template do not meet.
+    The larger set of a pair is looked up once for each class of sizes that the smaller one may have.
+    """
+    size, share = F.col("size"), PERCENT / (100 + PERCENT)
+    first = lambda other: size - F.ceil(share * (size + other) - 1e-6) + 1  # how many elements are looked at
+    size_class = lambda n: F.floor(F.log(n) * SIZES).cast("int")
+
+    elements = sets.mapInPandas(_elements, "node long, label long, size long, shingle long")
+    rarest = Window.partitionBy("node").orderBy("n", "shingle")
+    rare = stored(
+        elements.join(elements.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")), "shingle")
+        .withColumn("place", F.row_number().over(rarest))
+        .filter((F.col("n") > 1) & (F.col("place") <= first(size * PERCENT / 100))))
+    smaller = rare.filter(F.col("place") <= first(size)).select(
+        "shingle", size_class(size).alias("class"), F.col("node").alias("other"), F.col("label").alias("other_label"),
+        size.alias("other_size"), F.col("place").alias("other_place"))
+    least = size * (PERCENT / 100 - 1e-6)
+    larger = (
+        rare.withColumn("class", F.explode(F.sequence(size_class(least), size_class(size))))
+        .filter(F.col("place") <= first(F.greatest(least, F.exp(F.col("class") / SIZES)))))
+    left = 1 + F.least(size - F.col("place"), F.col("other_size") - F.col("other_place"))  # most that can be common from here on
+    met = larger.join(smaller, ["shingle", "class"]).filter(
+        (F.col("label") != F.col("other_label")) & (F.struct("other_size", "other") < F.struct("size", "node"))
+        & (left >= share * (size + F.col("other_size")) - 1e-6))
+    return met.select(F.col("other").alias("node"), F.col("node").alias("hub")).distinct()
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -193,44 +207,28 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         .agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("copies"), F.any_value(F.struct("text_hash", "bands")).alias("v"))
         .select("key", "first", "copies", "v.*", F.monotonically_increasing_id().alias("node")))
     banded = nodes.select("node", F.explode("bands").alias("band"))
-    hubs = banded.groupBy("band").agg(F.min("node").alias("hub"), F.count(F.lit(1)).alias("m")).filter("m > 1")
-    candidates = stored(banded.join(hubs, "band").filter("node != hub"))
-    stars = stored(candidates.select("node", "hub").distinct())
+    shared = stored(banded.join(banded.groupBy("band").agg(F.count(F.lit(1)).alias("m")).filter("m > 1"), "band"))
+    # The text that meets most others is the hub of its bands: it is near the middle of its group, and few texts stay apart from it.
+    met = shared.join(shared.groupBy("node").agg(F.sum("m").alias("met")), "node")
+    hubs = met.groupBy("band").agg(F.max_by("node", F.struct("met", "node")).alias("hub"))
+    stars = stored(shared.join(hubs, "band").filter("node != hub").select("node", "hub").distinct())
 
     members = stars.select("node").union(stars.select("hub")).distinct().join(nodes.select("node", "text_hash"), "node")
     by_text = docs.select("text", "text_hash").join(small_side(stored(members), 2_000_000), "text_hash").dropDuplicates(["node"])
     sets = stored(by_text.select("node", "text").mapInPandas(full_sets, "node long, shingles binary"))
 
-    parts = stars.groupBy("hub").agg(F.ceil(F.count(F.lit(1)) / 1024).cast("int").alias("parts"))
-    task = F.concat_ws(":", "hub", "part")
-    leaves = stars.join(parts, "hub").withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int"))
-    rows = (
-        leaves.select(task.alias("task"), "node", F.lit(1).alias("late"))
-        .union(parts.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).select(task, "hub", F.lit(0)))
-    )
-    linked = stored(rows.join(sets, "node").repartition("task").sortWithinPartitions("task", "late")
-                    .mapInPandas(_with_hubs, "a long, b long"))
-    labels = components(linked)
+    linked = confirmed(stars, sets)
+    labels = stored(components(linked))
 
-    # Band values where some text is still apart from the hub and there are others to compare it with.
+    # Groups around a hub from which some text is still apart, if there are others to compare it with.
     label = F.coalesce("component", "node").alias("label")
-    near_hub = candidates.join(labels, "node", "left").select("band", "hub", "m", "node", label)
-    hub_label = labels.select(F.col("node").alias("hub"), F.col("component").alias("hub_component"))
-    sided = near_hub.filter("m > 2").join(hub_label, "hub", "left").withColumn(
-        "stray", F.col("label") != F.coalesce("hub_component", "hub"))
-    open_bands = sided.groupBy("band").agg(F.count_if("stray").alias("strays")).filter("strays > 0")
-    apart = stored(sided.join(open_bands, "band").select("band", "m", "strays", "node", "label", "stray"))
-    left, right = (F.ceil(F.col(c) / BLOCK).cast("int") for c in ("strays", "m"))
-    mine = lambda count: F.pmod(F.xxhash64("node", "band"), count).cast("int")
-    pair = lambda i, j: F.concat_ws(":", "band", i, j).alias("task")
-    every = lambda count: F.explode(F.sequence(F.lit(0), count - 1)).alias("x")
-    as_stray = apart.filter("stray").select("*", every(right)).select(pair(mine(left), "x"), "node", "label", "stray")
-    as_other = apart.select("*", every(left)).select(pair("x", mine(right)), "node", "label", F.lit(False).alias("stray"))
-    rest = (
-        as_stray.union(as_other).join(sets, "node").repartition("task").sortWithinPartitions("task", F.desc("stray"))
-        .mapInPandas(_in_blocks, "a long, b long")
-    )
-    classes = components(linked.union(rest))
+    hub_labels = labels.select(F.col("node").alias("hub"), F.col("component").alias("hub_component"))
+    sided = stars.join(labels, "node", "left").join(hub_labels, "hub", "left").select(
+        "hub", (label != F.coalesce("hub_component", "hub")).alias("stray"))
+    open_hubs = sided.groupBy("hub").agg(F.count_if("stray").alias("strays"), F.count(F.lit(1)).alias("m")).filter("strays > 0 AND m > 1")
+    around = stars.join(open_hubs, "hub").select(F.explode(F.array("node", "hub")).alias("node")).distinct()
+    pairs = stored(sharing_rare_shingles(sets.join(around, "node").join(labels, "node", "left").select("node", label, "shingles")))
+    classes = components(linked.union(confirmed(pairs, sets)))
 
     classed = nodes.select("key", "node", "first", "copies").join(classes, "node", "left").withColumn("component", F.coalesce("component", "node"))
     least = classed.groupBy("component").agg(F.min("first").alias("component_id"))

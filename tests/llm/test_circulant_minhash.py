@@ -53,6 +53,16 @@ def test_large_group_of_near_copies_that_mostly_differ_from_their_hub(spark):
     assert sorted(got, key=str) == expected(rows)
 
 
+def test_texts_that_only_have_a_template_in_common_are_not_compared_with_each_other(spark):
+    base = random.Random(6).choices(WORDS, k=300)
+    sets = [cm.Shingles()(edited(base, i, 7)) for i in range(200)] + [cm.Shingles()(" ".join(base + [w])) for w in ("one", "two")]
+    rows = [(i, i, s.tobytes()) for i, s in enumerate(sets)]
+    pairs = {frozenset(r) for r in cm.sharing_rare_shingles(spark.createDataFrame(rows, "node long, label long, shingles binary")).collect()}
+    linked = {frozenset((i, j)) for i in range(len(sets)) for j in range(i) if cm.alike(len(np.intersect1d(sets[i], sets[j])), len(sets[i]), len(sets[j]))}
+    assert frozenset((200, 201)) in linked and linked <= pairs
+    assert len(pairs) < 4 * len(sets)  # of 20,301
+
+
 def test_no_documents(spark):
     assert cm.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
