@@ -88,6 +88,12 @@ def test_unknown_inputs_add_nothing_and_networks_without_a_model_get_no_rate(fit
     assert rate_model.score_rows(one.withColumn("network_id", F.lit("other")), rates).first()["log_rate"] is None
 
 
+def test_scoring_takes_each_logarithm_once(fitted, capsys):
+    rows, rates = fitted
+    rate_model.score_rows(rows.select("network_id", "cutoff", *rate_model.FEATURES), rates).explain()
+    assert capsys.readouterr().out.lower().count("round(ln(") == len(rate_model.FEATURES)
+
+
 def test_fold_models_never_see_their_held_out_fold(fitted):
     rows, rates = fitted
     changed = rows.withColumn("y", F.when(F.col("fold") == 1, F.col("y") * 5 + 3).otherwise(F.col("y")))
