@@ -1,6 +1,7 @@
 """Laws of the failure model: no leakage, bounded and monotone probabilities,
 attributions that add up, and calibrators equal to their direct definitions."""
 
+import re
 from datetime import datetime
 
 import numpy as np
@@ -11,6 +12,9 @@ from pyspark.sql import functions as F
 from pipewise import schemas
 from pipewise.config import ModelParams
 from pipewise.operators import calibration, features, newton, rate_model
+from pipewise.plans import modelling
+from pipewise.plans.context import Workspace
+from pipewise.session import session_setting
 
 
 def _network(spark, n=400, seed=0):
@@ -180,3 +184,39 @@ def test_folds_are_reproducible_and_balanced(spark):
     counts = {r["f"]: r["count"] for r in f.groupBy("f").count().collect()}
     assert set(counts) == {0, 1, 2} and min(counts.values()) > 900
     assert f.collect() == df.select(rate_model.fold_of(42, 3).alias("f")).collect()
+
+
+def test_one_pass_calibrates_like_each_map_alone(spark):
+    knots = spark.createDataFrame([("I", 0.1, 0.2, 0.3, 0.2), ("I", 0.3, 0.2, 0.3005, 0.6), ("I", 0.3005, 0.6, None, None)],
+                                  "g string, p double, value double, next_p double, next_value double")
+    platt = spark.createDataFrame([("P", 0.5, -1.0)], "g string, a double, b double")
+    groups = spark.createDataFrame([("I",), ("P",), ("raw",)], "g string")
+    p = [0.0, 0.1, 0.2, 0.3, 0.3002, 0.3005, 0.9, 1.0, None]
+    rows = spark.createDataFrame([(g, v) for g in ("I", "P", "raw", "unknown") for v in p], "g string, p double")
+    got = calibration.calibrators(groups, platt, knots, ["g"]).apply(rows, {"once": F.col("p"), "half": F.col("p") / 2}).collect()
+    assert len(got) == len(rows.collect())
+    for r in got:
+        for value, v in ((r["once"], r["p"]), (r["half"], None if r["p"] is None else r["p"] / 2)):
+            if v is None:
+                assert value is None
+            elif r["g"] == "I":
+                assert np.isclose(value, np.interp(v, [0.1, 0.3, 0.3005], [0.2, 0.2, 0.6]))
+            elif r["g"] == "P":
+                q = min(max(v, 1e-6), 1 - 1e-6)
+                assert np.isclose(value, 1 / (1 + np.exp(1 - 0.5 * np.log(q / (1 - q)))))
+            else:
+                assert value == v
+
+
+def test_scoring_compiles_to_methods_that_the_jvm_optimises(spark, capsys):
+    ws = Workspace(spark, "")
+    ws.__dict__["segments"], ws.__dict__["failures"] = _network(spark)
+    model = modelling.fit_model(ws, [2018])
+    scores = modelling.score_horizons(model, ws, [(2018, 2024)])
+    points = calibration.outcome_points(model.oof, modelling.GROUP, "p_raw", "failed", grid=True)
+    with session_setting(spark, "spark.sql.adaptive.enabled", "false"):
+        for rows in (scores, points):
+            rows.explain("codegen")
+            sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+            # HotSpot interprets longer methods, which takes several times as long.
+            assert sizes and max(sizes) < 8000
